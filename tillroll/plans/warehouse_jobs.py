@@ -12,13 +12,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.operators import marts, quality
 from tillroll.operators.merge import insert_missing
 from tillroll.plans import pipeline
-from tillroll.schemas import LINE_DROPS, RAW_TRANSACTIONS
+from tillroll.schemas import CLEAN, DIM_PRODUCTS, FLAGGED, QUARANTINE
 from tillroll.session import new_run_dir
+from tillroll.sources import jdbc
 from tillroll.sources.tables import read_input, read_inputs
 from tillroll.sources.warehouse import Warehouse
 
@@ -123,12 +123,6 @@ def insert_missing_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("dim_products")
 
 
-QUARANTINE = T.StructType(LINE_DROPS.fields + [T.StructField("reason", T.StringType())])
-FLAGGED = T.StructType(RAW_TRANSACTIONS.fields + [T.StructField("rule", T.StringType())])
-CLEAN = T.StructType(LINE_DROPS.fields[:4] + [
-    T.StructField("timestamp", T.TimestampNTZType()), *RAW_TRANSACTIONS.fields[2:8]])
-
-
 def clean_delivered_lines(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str, str]:
     """Type delivered rows once, store passing rows and quarantine the rest."""
     wh = fresh_warehouse(spark, "clean")
@@ -163,3 +157,13 @@ def validate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("flagged_lines")
 
 
+def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Write the product dimension over JDBC and read it back in parallel.
+
+    Without ``url`` the target is an embedded in-memory database of this
+    process. The table is replaced on every run.
+    """
+    products = read_input(spark, data_dir, "product_dim")
+    target = url or jdbc.embedded_url()
+    jdbc.write_jdbc(products, target, "DIM_PRODUCTS", key="product_id")
+    return jdbc.read_jdbc(spark, target, "DIM_PRODUCTS", schema=DIM_PRODUCTS)

@@ -53,6 +53,14 @@ LINE_DROPS = _struct(
 )
 DROP_TEXT_FIELDS = [f.name for f in LINE_DROPS.fields][3:]
 
+# Cleaned delivered rows: delivery keys plus the typed business fields.
+CLEAN = T.StructType(LINE_DROPS.fields[:4] + [
+    T.StructField("timestamp", NTZ), *RAW_TRANSACTIONS.fields[2:8]])
+# Rejected delivered rows: the raw text plus the first failing field.
+QUARANTINE = T.StructType(LINE_DROPS.fields + [T.StructField("reason", STRING)])
+# Staging lines that break a feed rule, one row per rule.
+FLAGGED = T.StructType(RAW_TRANSACTIONS.fields + [T.StructField("rule", STRING)])
+
 MART_DAILY_SALES = _struct(
     ("transaction_date", T.DateType()), ("store_id", STRING),
     ("product_category", STRING), ("payment_method", STRING),
