@@ -77,7 +77,8 @@ def scaled_mean(total: Column, count: Column, factor_millionths: Column) -> Colu
     n = count.cast("decimal(20,0)")
     numerator = F.lit(2) * cents * factor_millionths.cast("decimal(20,0)") + n * F.lit(MILLION)
     denominator = F.lit(2) * n * F.lit(MILLION)
-    magnitude = (numerator / denominator).cast("decimal(38,6)")
-    rounded = F.floor(magnitude).cast("decimal(38,0)")
+    # Integer division without rounding: subtract the remainder first, so the
+    # quotient is an exact whole number.
+    rounded = ((numerator - numerator % denominator) / denominator).cast("decimal(38,0)")
     signed = F.when(total < 0, -rounded).otherwise(rounded)
     return F.when(count > 0, (signed / F.lit(100)).cast("decimal(18,2)"))

@@ -44,7 +44,8 @@ def trend_sums(mart: DataFrame) -> DataFrame:
 
 
 def _mean(total, count):
-    return F.when(count > 0, (total / count).cast("double"))
+    """total / count in double precision; NULL when the count is 0."""
+    return F.when(count > 0, total.cast("double") / count)
 
 
 def base_trend(mart: DataFrame) -> DataFrame:
@@ -152,16 +153,14 @@ def forecast_backtest(mart: DataFrame, run_date: str, horizon: int = 7) -> DataF
     window = (mart.where((d > run) & (d <= offset_date(run_date, horizon)))
               .groupBy(*SERIES).agg(F.sum("total_revenue").alias("_actual")))
     j = history.join(window, [history[c].eqNullSafe(window[c]) for c in SERIES], "left")
-    baseline = (F.col("revenue_sum") / F.col("trading_days"))
+    baseline = F.col("revenue_sum").cast("double") / F.col("trading_days")
     forecast_total = baseline * F.lit(horizon)
-    actual = F.coalesce(F.col("_actual"), F.lit(0).cast("decimal(20,2)"))
+    actual = F.coalesce(F.col("_actual"), F.lit(0).cast("decimal(20,2)")).cast("double")
     abs_error = F.abs(forecast_total - actual)
     return j.select(history.store_id, history.product_category,
-                    baseline.cast("double").alias("baseline"),
-                    forecast_total.cast("double").alias("forecast_total"),
-                    actual.cast("double").alias("actual_total"),
-                    abs_error.cast("double").alias("abs_error"),
-                    F.when(actual != 0, (abs_error / F.abs(actual)).cast("double")).alias("ape"))
+                    baseline.alias("baseline"), forecast_total.alias("forecast_total"),
+                    actual.alias("actual_total"), abs_error.alias("abs_error"),
+                    F.when(actual != 0, abs_error / F.abs(actual)).alias("ape"))
 
 
 def series_catalog(mart: DataFrame) -> DataFrame:

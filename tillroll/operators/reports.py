@@ -20,7 +20,7 @@ RECEIPT_KEYS = ["sale_date", "store_id", "transaction_id"]
 
 def _ratio(num, den):
     """num / den as a double; NULL when either is NULL or den is 0."""
-    return F.when(den != 0, (num / den).cast("double"))
+    return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
 # ---------------------------------------------------------------- receipts
