@@ -33,6 +33,9 @@ CASES = [
     (jobs.sales_kpis, "grouping_totals"),
     (jobs.sales_by_city, "city_month_sales"),
     (jobs.monthly_store_sales, "store_month_sales"),
+    (jobs.weekly_store_sales, "store_week_sales"),
+    (jobs.store_category_share, "category_revenue_shares"),
+    (jobs.forecast_accuracy_by_basis, "basis_accuracy"),
     (jobs.payment_mix, "payment_shares"),
     (jobs.top_products, "category_top_ten"),
     (jobs.sales_with_stores, "mart_with_stores"),

@@ -22,6 +22,21 @@ def month_start(d: Column | str) -> Column:
     return F.trunc(F.col(d) if isinstance(d, str) else d, "month")
 
 
+def week_start(d: Column | str) -> Column:
+    """Monday of the ISO week of a date."""
+    return F.date_trunc("week", F.col(d) if isinstance(d, str) else d).cast("date")
+
+
+def iso_week(d: Column | str) -> Column:
+    """ISO week number, 1 to 53."""
+    return F.weekofyear(F.col(d) if isinstance(d, str) else d)
+
+
+def iso_week_year(d: Column | str) -> Column:
+    """The year an ISO week belongs to (a week's Thursday decides it)."""
+    return F.year(F.date_add(week_start(d), 3))
+
+
 def iso_weekday(d: Column | str) -> Column:
     """Weekday number, 1 for Monday to 7 for Sunday."""
     return (F.weekday(F.col(d) if isinstance(d, str) else d) + 1).cast("int")

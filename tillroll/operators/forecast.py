@@ -14,6 +14,8 @@ most one row per calendar day of the series.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,6 +165,91 @@ def forecast_backtest(mart: DataFrame, run_date: str, horizon: int = 7) -> DataF
                     F.when(actual != 0, abs_error / F.abs(actual)).alias("ape"))
 
 
+def _run_schedule(first_run: str, last_run: str, step_days: int) -> tuple[int, int]:
+    """(unix day of the first run date, number of run dates)."""
+    if step_days < 1:
+        raise ValueError("step_days must be at least 1")
+    first, last = dt.date.fromisoformat(first_run), dt.date.fromisoformat(last_run)
+    if last < first:
+        raise ValueError("last_run is before first_run")
+    return (first - dt.date(1970, 1, 1)).days, (last - first).days // step_days + 1
+
+
+def forecast_accuracy(mart: DataFrame, first_run: str, last_run: str, step_days: int = 7,
+                      horizon: int = 7) -> DataFrame:
+    """Backtest both forecast bases at a run date every ``step_days`` days.
+
+    At each run date the no-noise forecast of each series with revenue before
+    that date (baseline times ``horizon``) is scored against the revenue of
+    the ``horizon`` days after it, for the per-mart-row and the per-day
+    baseline. One row per run date and basis: series scored, forecast and
+    actual totals, mean absolute error, weighted absolute percentage error
+    and bias (both relative to the actual total).
+
+    All run dates come from one pass over the daily sums: each day is sent
+    to the first run date after it (its history bucket) and to the at most
+    ``ceil(horizon / step_days)`` run dates whose horizon it falls in, and
+    one aggregate per series and run date collects both. History is then
+    summed cumulatively in a window per series (one row per run date that
+    received data) and carried forward to the run dates in between. There is
+    no range join and no loop over run dates.
+    """
+    if horizon < 1:
+        raise ValueError("horizon must be at least 1")
+    first_day, runs = _run_schedule(first_run, last_run, step_days)
+    daily = series_days(mart.where(F.col("transaction_date").isNotNull()))
+    since = (F.unix_date("transaction_date") - F.lit(first_day)).cast("double")
+    step = float(step_days)
+    no_runs = F.array().cast("array<bigint>")
+    # The first run date strictly after the sale day, if it is scheduled.
+    bucket = F.greatest(F.lit(0), F.floor(since / step) + 1)
+    bucket_arr = F.when(bucket < runs, F.array(bucket)).otherwise(no_runs)
+    # Run dates r with r < day <= r + horizon.
+    lo = F.greatest(F.lit(0), F.ceil((since - horizon) / step))
+    hi = F.least(F.lit(runs - 1), F.floor((since - 1) / step))
+    credited = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(no_runs)
+    sent = (daily.withColumn("_bucket", bucket)
+            .select(*SERIES, "_bucket", "_rev", "_rev_rows",
+                    F.explode(F.concat(credited, bucket_arr)).alias("run")))
+    hist = F.col("run") == F.col("_bucket")
+    per_run = sent.groupBy(*SERIES, "run").agg(
+        F.sum(F.when(hist, F.col("_rev"))).alias("_rev"),
+        F.sum(F.when(hist, F.col("_rev_rows"))).alias("_rev_rows"),
+        F.count(F.when(hist & (F.col("_rev_rows") > 0), 1)).alias("_days"),
+        F.sum(F.when(~hist, F.col("_rev"))).alias("_actual"))
+    # Cumulative history per series; a row also stands for the run dates up
+    # to the series' next row, which received nothing new.
+    order = Window.partitionBy(*SERIES).orderBy("run")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    cum = per_run.select(
+        *SERIES, "run", "_actual", F.sum("_rev").over(upto).alias("revenue_sum"),
+        F.coalesce(F.sum("_rev_rows").over(upto), F.lit(0)).alias("revenue_rows"),
+        F.sum("_days").over(upto).alias("trading_days"),
+        F.coalesce(F.lead("run").over(order), F.lit(runs)).alias("_next"))
+    history = (cum.where(F.col("revenue_rows") > 0)
+               .withColumn("_at", F.explode(F.sequence("run", F.col("_next") - 1))))
+    actual = F.when(F.col("_at") == F.col("run"), F.col("_actual"))
+    scored = history.select(
+        F.col("_at").alias("run"), *SERIES,
+        _mean(F.col("revenue_sum"), F.col("revenue_rows")).alias("mart_row"),
+        _mean(F.col("revenue_sum"), F.col("trading_days")).alias("day"),
+        F.coalesce(actual, F.lit(0).cast("decimal(20,2)")).cast("double").alias("_a"))
+    by_basis = scored.unpivot(["run", "store_id", "product_category", "_a"], ["mart_row", "day"],
+                              "basis", "baseline")
+    f = F.col("baseline") * F.lit(horizon)
+    err = F.abs(f - F.col("_a"))
+    totals = by_basis.groupBy("run", "basis").agg(
+        F.count(F.lit(1)).alias("series"), F.sum(f).alias("forecast_total"),
+        F.sum("_a").alias("actual_total"), F.avg(err).alias("mae"), F.sum(err).alias("_err"))
+    nonzero = F.col("actual_total") != 0
+    return totals.select(
+        F.date_add(F.to_date(F.lit(first_run)), (F.col("run") * step_days).cast("int"))
+        .alias("run_date"), "basis", "series", "forecast_total", "actual_total", "mae",
+        F.when(nonzero, F.col("_err") / F.col("actual_total")).alias("wape"),
+        F.when(nonzero, (F.col("forecast_total") - F.col("actual_total")) / F.col("actual_total"))
+        .alias("bias"))
+
+
 def series_catalog(mart: DataFrame) -> DataFrame:
     """Every series with its date range, rows, trading days and payment labels."""
     return mart.groupBy(*SERIES).agg(

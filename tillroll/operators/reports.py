@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import is_weekend, iso_weekday, month_start, sale_date
+from tillroll.functions.columns import (is_weekend, iso_week, iso_week_year, iso_weekday, month_start,
+                                        sale_date, week_start)
 from tillroll.operators.marts import daily_sales, with_products, with_stores
 from tillroll.schemas import MART_KEYS
 
@@ -243,6 +244,37 @@ def monthly_store_sales(mart: DataFrame) -> DataFrame:
         F.count("transaction_date").alias("trading_days"))
 
 
+def weekly_store_sales(mart: DataFrame) -> DataFrame:
+    """ISO-week units, revenue, cost, profit and trading days per store.
+
+    Weeks run Monday to Sunday and carry their ISO year and number, so the
+    weeks around New Year fall into the year their Thursday is in.
+    """
+    per_day = mart.groupBy(week_start("transaction_date").alias("week_start"), "store_id",
+                           "transaction_date").agg(
+        F.sum("total_qty_sold").alias("_u"), F.sum("total_revenue").alias("_r"),
+        F.sum("total_cost").alias("_c"), F.sum("net_profit").alias("_p"))
+    per_week = per_day.groupBy("week_start", "store_id").agg(
+        F.sum("_u").alias("units"), F.sum("_r").cast("double").alias("revenue"),
+        F.sum("_c").cast("double").alias("cost"), F.sum("_p").cast("double").alias("profit"),
+        F.count("transaction_date").alias("trading_days"))
+    return per_week.select(iso_week_year("week_start").alias("iso_year"),
+                           iso_week("week_start").alias("iso_week"), "week_start", "store_id",
+                           "units", "revenue", "cost", "profit", "trading_days")
+
+
+def store_category_share(mart: DataFrame) -> DataFrame:
+    """Each category's share of its store's monthly revenue."""
+    per = mart.groupBy(month_start("transaction_date").alias("month"), "store_id",
+                       "product_category").agg(F.sum("total_revenue").alias("_r"))
+    # One window partition per store-month, holding one row per category.
+    store_month = F.sum("_r").over(Window.partitionBy("month", "store_id"))
+    return per.select("month", "store_id", "product_category",
+                      F.col("_r").cast("double").alias("revenue"),
+                      store_month.cast("double").alias("store_revenue"),
+                      _ratio(F.col("_r"), store_month).alias("share"))
+
+
 def sales_by_city(mart: DataFrame, stores: DataFrame) -> DataFrame:
     """Monthly revenue and profit per city and store type, with selling stores."""
     m = with_stores(mart, stores)

@@ -16,6 +16,10 @@ from tillroll.sources.tables import read_input, read_inputs
 
 FORECAST_AS_OF = "2026-01-01"
 BACKTEST_RUN_DATE = "2025-12-24"
+# Weekly run dates for the accuracy backtest: a week into the history up to
+# the last date whose following week is still covered.
+ACCURACY_FIRST_RUN = "2025-01-08"
+ACCURACY_LAST_RUN = "2025-12-24"
 LOAD_CUTOFF = "2025-07-01 00:00:00"
 
 
@@ -105,6 +109,13 @@ def forecast_backtest(spark: SparkSession, data_dir: str,
     return forecast.forecast_backtest(_mart(spark, data_dir), run_date)
 
 
+def forecast_accuracy_by_basis(spark: SparkSession, data_dir: str,
+                               first_run: str = ACCURACY_FIRST_RUN,
+                               last_run: str = ACCURACY_LAST_RUN) -> DataFrame:
+    """Weekly backtests of the per-row and per-day baselines against the following week."""
+    return forecast.forecast_accuracy(_mart(spark, data_dir), first_run, last_run)
+
+
 def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast series with its coverage."""
     return forecast.series_catalog(_mart(spark, data_dir))
@@ -141,6 +152,16 @@ def monthly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_store_sales(_mart(spark, data_dir))
 
 
+def weekly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ISO-week totals and trading days per store."""
+    return reports.weekly_store_sales(_mart(spark, data_dir))
+
+
+def store_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories' shares of store-month revenue."""
+    return reports.store_category_share(_mart(spark, data_dir))
+
+
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment methods' shares of store-month revenue."""
     return reports.payment_mix(_mart(spark, data_dir))
