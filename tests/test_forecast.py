@@ -8,7 +8,7 @@ import decimal
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import scaled_mean, volatility_factor
-from tillroll.operators.forecast import forecast_band, forecast_revenue
+from tillroll.operators.forecast import forecast_accuracy, forecast_band, forecast_revenue
 
 D = decimal.Decimal
 MART = ("transaction_date date, store_id string, product_category string, payment_method string, "
@@ -68,3 +68,60 @@ def test_day_basis_divides_by_trading_days(spark):
     assert band["S1"].low == D("13.95") and band["S1"].high == D("16.05")
     row_band = {r.store_id: r for r in forecast_band(_mart(spark)).collect()}
     assert row_band["S1"].baseline == 10.0
+
+
+def _brute_accuracy(rows, first, last, step, horizon):
+    """Score both bases at each run date by direct filtering of the rows."""
+    out = {}
+    run = first
+    while run <= last:
+        series = {}
+        for r in rows:
+            if r[0] is not None and r[0] < run:
+                s = series.setdefault((r[1], r[2]), {"sum": D(0), "rows": 0, "days": set()})
+                if r[5] is not None:
+                    s["sum"] += r[5]
+                    s["rows"] += 1
+                    s["days"].add(r[0])
+        for basis in ("mart_row", "day"):
+            scored = []
+            for key, s in series.items():
+                if s["rows"] == 0:
+                    continue
+                n = s["rows"] if basis == "mart_row" else len(s["days"])
+                actual = sum((r[5] for r in rows if (r[1], r[2]) == key and r[0] is not None
+                              and run < r[0] <= run + dt.timedelta(days=horizon)
+                              and r[5] is not None), D(0))
+                scored.append((float(s["sum"]) / n * horizon, float(actual)))
+            if scored:
+                out[(run, basis)] = (len(scored), sum(f for f, _ in scored),
+                                     sum(a for _, a in scored))
+        run += dt.timedelta(days=step)
+    return out
+
+
+def test_accuracy_matches_direct_scoring_for_any_schedule(spark):
+    d = dt.date
+    rows = [
+        (d(2025, 1, 1), "S1", "dairy", "card", 1, D("10.00"), D("1.00"), D("9.00")),
+        (d(2025, 1, 1), "S1", "dairy", "cash", 1, D("4.00"), D("1.00"), D("3.00")),
+        (d(2025, 1, 4), "S1", "dairy", "card", 1, D("8.00"), D("1.00"), D("7.00")),
+        (d(2025, 1, 9), "S1", "dairy", "card", 1, D("20.00"), D("1.00"), D("19.00")),
+        (d(2025, 1, 20), "S1", "dairy", "card", 1, D("-5.00"), D("1.00"), D("-6.00")),
+        (d(2025, 1, 5), None, "dairy", "card", 1, D("7.00"), None, None),
+        (d(2025, 1, 12), None, "dairy", "card", 1, D("1.00"), None, None),
+        (d(2025, 1, 2), "S2", None, "card", 1, None, None, None),
+        (d(2025, 1, 13), "S2", None, "card", 1, D("3.00"), D("1.00"), D("2.00")),
+        (None, "S1", "dairy", "card", 1, D("99.00"), D("1.00"), D("98.00")),
+    ]
+    mart = spark.createDataFrame(rows, MART)
+    for first, last, step, horizon in [(d(2025, 1, 2), d(2025, 1, 21), 3, 7),
+                                       (d(2024, 12, 30), d(2025, 1, 25), 10, 4),
+                                       (d(2025, 1, 4), d(2025, 1, 4), 1, 7)]:
+        got = {(r.run_date, r.basis): (r.series, r.forecast_total, r.actual_total)
+               for r in forecast_accuracy(mart, str(first), str(last), step, horizon).collect()}
+        want = _brute_accuracy(rows, first, last, step, horizon)
+        assert set(got) == set(want)
+        for k, (n, f, a) in want.items():
+            assert got[k][0] == n
+            assert abs(got[k][1] - f) < 1e-9 and abs(got[k][2] - a) < 1e-9
