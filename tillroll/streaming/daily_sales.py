@@ -17,6 +17,7 @@ publishes the same rows again; the checkpoint keeps the state across stops.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,11 +52,19 @@ def touched_dates_filter(updated: DataFrame) -> F.Column:
 
 
 def publish_updates(wh: Warehouse, updated: DataFrame) -> None:
-    """Merge changed mart groups into the stored mart, date partition by date partition."""
-    updated = updated.select(*MART_COLUMNS)
-    stored = wh.read(MART_TABLE).where(touched_dates_filter(updated))
-    keep = stored.join(updated, [stored[k].eqNullSafe(updated[k]) for k in MART_KEYS], "left_anti")
-    staged, path = wh.stage(keep.unionByName(updated), "mart-stream")
+    """Merge changed mart groups into the stored mart, date partition by date partition.
+
+    The micro-batch is persisted for the two passes over it (its dates, then
+    the merge), so the stateful aggregation behind it runs once.
+    """
+    updated = updated.select(*MART_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = wh.read(MART_TABLE).where(touched_dates_filter(updated))
+        keep = stored.join(updated, [stored[k].eqNullSafe(updated[k]) for k in MART_KEYS],
+                           "left_anti")
+        staged, path = wh.stage(keep.unionByName(updated), "mart-stream")
+    finally:
+        updated.unpersist()
     wh.replace_partitions(MART_TABLE, staged)
     wh.drop_scratch(path)
 
