@@ -75,15 +75,15 @@ def refresh_mart(wh: Warehouse, new_lines: DataFrame, products: DataFrame | None
     """Rewrite only the mart dates that ``new_lines`` touch.
 
     The touched dates (a NULL sale time being one more value) are recomputed
-    from all staged lines of those dates; other dates' files stay in place.
+    from all staged lines of those dates, read from their staging partitions
+    only; other dates' files stay in place.
     Returns the number of mart rows written.
     """
     products = products if products is not None else wh.read("dim_products")
-    touched = new_lines.select(sale_date("timestamp").alias("transaction_date")).distinct()
-    staged = wh.read("raw_transactions")
-    lines = staged.join(touched, sale_date(staged["timestamp"]).eqNullSafe(
-        touched["transaction_date"]), "left_semi")
-    mart = daily_sales(lines, products)
+    # The touched sale dates are bounded by the calendar; as a literal list
+    # they prune staging to those date partitions at the scan.
+    touched = [r[0] for r in new_lines.select(sale_date("timestamp")).distinct().collect()]
+    mart = daily_sales(wh.read_partitions("raw_transactions", touched), products)
     obs = Observation("refresh")
     wh.replace_partitions("mart_daily_sales", mart.observe(obs, F.count(F.lit(1)).alias("rows")))
     return int(obs.get["rows"])
@@ -117,23 +117,38 @@ def log_stage(wh: Warehouse, as_of: str, stage_name: str, rows: int) -> None:
     wh.append("run_log", entry)
 
 
+MART_MODES = ("rebuild", "refresh")
+
+
 def run_daily(wh: Warehouse, feed: DataFrame, as_of: str, loaded_at: str | None = None,
               created_at: str | None = None, days_back: int = 1, products: DataFrame | None = None,
-              **forecast_options) -> dict[str, int]:
+              mart_mode: str = "rebuild", **forecast_options) -> dict[str, int]:
     """One daily run: ingest yesterday, rebuild the mart, forecast and merge.
 
     Stages already recorded for ``as_of`` are skipped, so rerunning after a
     failure resumes where the run stopped. An exception in a stage stops the
     run before any later stage starts. Returns rows handled per stage (only
     for the stages this call ran).
+
+    ``mart_mode="refresh"`` recomputes only the sale dates of the lines this
+    run loads, reading just those staging partitions, instead of the whole
+    history. It gives the rebuilt mart as long as the product dimension has
+    not changed since the mart was last built; after loading new products,
+    run one rebuild.
     """
+    if mart_mode not in MART_MODES:
+        raise ValueError(f"mart_mode must be one of {MART_MODES}, got {mart_mode!r}")
     done = completed_stages(wh, as_of)
     counts: dict[str, int] = {}
     if "ingest" not in done:
         counts["lines_loaded"] = ingest_sales(wh, feed, as_of, days_back, loaded_at)
         log_stage(wh, as_of, "ingest", counts["lines_loaded"])
     if "mart" not in done:
-        counts["mart_rows"] = build_mart(wh, products)
+        if mart_mode == "rebuild":
+            counts["mart_rows"] = build_mart(wh, products)
+        else:
+            batch = trailing_days(feed.select(*FEED_COLUMNS), as_of, days_back)
+            counts["mart_rows"] = refresh_mart(wh, batch, products)
         log_stage(wh, as_of, "mart", counts["mart_rows"])
     if "forecast" not in done:
         merged = forecast_stage(wh, as_of, created_at, **forecast_options)

@@ -2,8 +2,9 @@
 
 ``staging`` holds the append-only receipt lines; ``analytics`` holds the
 dimensions, the daily mart, the stored forecast and a run log. Tables are
-created idempotently. The mart and the forecast are partitioned by date, so
-a refresh or a merge rewrites only the dates it touches.
+created idempotently. Staging and the mart are partitioned by sale date and
+the forecast by forecast date, so a refresh reads and rewrites only the
+dates it touches, and a merge only the dates it changes.
 
 Writes go through Spark's file commit protocol: files of a failed job stay
 in hidden temporary folders and never become visible to readers. Merges that
@@ -17,7 +18,8 @@ import contextlib
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.schemas import (DIM_PRODUCTS, DIM_STORES, FACT_SALES_FORECAST, MART_DAILY_SALES,
@@ -35,7 +37,7 @@ def _ddl(schema: T.StructType) -> str:
 
 # table name -> (layer, schema, partition column)
 TABLES = {
-    "raw_transactions": ("staging", RAW_TRANSACTIONS, None),
+    "raw_transactions": ("staging", RAW_TRANSACTIONS, "sale_date"),
     "dim_products": ("analytics", DIM_PRODUCTS, None),
     "dim_stores": ("analytics", DIM_STORES, None),
     "mart_daily_sales": ("analytics", MART_DAILY_SALES, "transaction_date"),
@@ -44,6 +46,26 @@ TABLES = {
 }
 
 
+# Partition columns outside a table's declared schema, derived from its rows
+# when they are written and left out when it is read. Staging is stored by
+# calendar date of the sale, so recomputing some sale dates reads only theirs.
+DERIVED_PARTITIONS = {
+    "raw_transactions": (T.StructField("sale_date", T.DateType()),
+                         lambda: F.col("timestamp").cast("date")),
+}
+
+
+def values_filter(column: str, values: list) -> Column:
+    """``column`` is one of ``values``; a None among them matches NULL.
+
+    As a literal list it prunes partitions at planning time. Callers pass
+    values bounded by the calendar (sale dates), never one per row.
+    """
+    known = [v for v in values if v is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    return cond | F.col(column).isNull() if len(known) < len(values) else cond
+
+
 @dataclass
 class Warehouse:
     """A session, a root folder and the names of the two layers."""
@@ -78,7 +100,10 @@ class Warehouse:
         for db in (self.staging_db, self.analytics_db):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}.db'")
         for table in tables or tuple(TABLES):
-            self.create_table(table, TABLES[table][1], TABLES[table][2])
+            schema = TABLES[table][1]
+            if table in DERIVED_PARTITIONS:
+                schema = T.StructType(schema.fields + [DERIVED_PARTITIONS[table][0]])
+            self.create_table(table, schema, TABLES[table][2])
         return self
 
     def create_table(self, table: str, schema: T.StructType, partition: str | None = None) -> None:
@@ -96,6 +121,12 @@ class Warehouse:
         declared = TABLES[table][1].fieldNames() if table in TABLES else df.columns
         return df.select(*declared)
 
+    def read_partitions(self, table: str, values: list) -> DataFrame:
+        """The table's rows in the named partitions only (pruned at the scan)."""
+        partition = TABLES[table][2]
+        df = self.spark.table(self.name(table)).where(values_filter(partition, values))
+        return df.select(*TABLES[table][1].fieldNames())
+
     # ------------------------------------------------------------ writes
     @contextlib.contextmanager
     def _overwrite_mode(self, mode: str):
@@ -111,9 +142,16 @@ class Warehouse:
         """Columns in the stored table's physical order (partition column last)."""
         partition = TABLES.get(table, (None, None, None))[2]
         cols = self.spark.table(self.name(table)).columns
+        if table in DERIVED_PARTITIONS and partition not in df.columns:
+            df = df.withColumn(partition, DERIVED_PARTITIONS[table][1]())
         aligned = df.select(*cols)
-        # One task per partition value keeps one file per date in the table.
-        return aligned.repartition(partition) if partition else aligned
+        if not partition or table in DERIVED_PARTITIONS:
+            # Staging lines stay spread over all tasks: one day of lines is
+            # far too much for one task; each task writes a file per date.
+            return aligned
+        # Aggregated tables are small per date: one task per date keeps one
+        # file per date partition.
+        return aligned.repartition(partition)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows unchanged, duplicates included."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.marts import MART_COLUMNS, daily_sales
 from tillroll.schemas import MART_KEYS, RAW_TRANSACTIONS
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Warehouse, values_filter
 
 MART_TABLE = "mart_daily_sales"
 
@@ -44,11 +44,7 @@ def touched_dates_filter(updated: DataFrame) -> F.Column:
     and as a literal filter it prunes the stored mart to those partitions.
     """
     dates = [r.transaction_date for r in updated.select("transaction_date").distinct().collect()]
-    known = [d for d in dates if d is not None]
-    cond = F.col("transaction_date").isin(known) if known else F.lit(False)
-    if len(known) < len(dates):
-        cond = cond | F.col("transaction_date").isNull()
-    return cond
+    return values_filter("transaction_date", dates)
 
 
 def publish_updates(wh: Warehouse, updated: DataFrame) -> None:
