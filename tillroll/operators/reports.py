@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (is_weekend, iso_week, iso_week_year, iso_weekday, month_start,
                                         sale_date, week_start)
-from tillroll.operators.marts import daily_sales, with_products, with_stores
+from tillroll.operators.marts import daily_sales, with_stores
 from tillroll.schemas import MART_KEYS
 
 RECEIPT_KEYS = ["sale_date", "store_id", "transaction_id"]
