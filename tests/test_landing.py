@@ -10,7 +10,7 @@ import datetime as dt
 import tempfile
 
 from tillroll.schemas import LINE_DROPS
-from tillroll.streaming.landing import first_deliveries, start_landing
+from tillroll.streaming.landing import first_deliveries, read_landed, start_landing
 
 
 def _rows(file, at, n, start=1):
@@ -56,7 +56,7 @@ def test_stream_lands_each_file_once_across_restarts(spark):
     run(2)
     run(5)   # restart from the checkpoint with three more arrivals
     run(5)   # nothing new: adds nothing
-    landed = spark.read.schema(LINE_DROPS).parquet(f"{root}/landed")
+    landed = read_landed(spark, f"{root}/landed")
     got = sorted((r.drop_file, r.row_no) for r in landed.collect())
     assert got == [("a.csv", 1), ("a.csv", 2), ("a.csv", 3), ("b.csv", 1), ("b.csv", 2),
                    ("c.csv", 1), ("c.csv", 2), ("c.csv", 3), ("c.csv", 4)]

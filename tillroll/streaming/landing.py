@@ -6,22 +6,56 @@ first delivery lands. Every micro-batch is merged against what has already
 landed, by key, so a micro-batch replayed after a crash adds nothing twice
 and a restart from the checkpoint neither loses nor repeats rows.
 
-Per micro-batch the work is two joins restricted to the batch's own file
-names: the landed rows of those files (a semi join against a set bounded
-by the batch) and an anti join on ``(drop_file, row_no)``. Nothing is
-collected to the driver.
+Landed rows are stored in hash buckets of their file name. A micro-batch
+collects only its own buckets (at most ``FILE_BUCKETS`` ids) and reads the
+landed keys of those buckets alone, so its cost follows the batch, not all
+that has landed before. The work is then two joins restricted to the
+batch's own file names: the landed rows of those files (a semi join) and an
+anti join on ``(drop_file, row_no)``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators.quality import clean_typed, rejected_typed, typed_drops
 from tillroll.schemas import CLEAN, LINE_DROPS, QUARANTINE
 from tillroll.sources.files import read_or_empty
 
 DELIVERY_KEYS = ["drop_file", "arrived_at", "row_no"]
+FILE_BUCKETS = 256
+BUCKET = "file_bucket"
+
+
+def file_bucket() -> F.Column:
+    """The hash bucket a row's file name is stored under."""
+    return F.pmod(F.xxhash64("drop_file"), F.lit(FILE_BUCKETS)).cast("int")
+
+
+def _with_bucket(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+
+
+def read_landed(spark: SparkSession, path: str, schema: T.StructType = LINE_DROPS) -> DataFrame:
+    """A bucketed landing folder with its declared columns."""
+    return read_or_empty(spark, path, _with_bucket(schema)).select(*schema.fieldNames())
+
+
+def _landed_keys(spark: SparkSession, path: str, schema: T.StructType,
+                 buckets: list[int]) -> DataFrame:
+    """Delivery keys stored under ``path`` in the given buckets (pruned at the scan)."""
+    df = read_or_empty(spark, path, _with_bucket(schema))
+    return df.where(F.col(BUCKET).isin(buckets)).select(*DELIVERY_KEYS)
+
+
+def _batch_buckets(batch: DataFrame) -> list[int]:
+    return [r[0] for r in batch.select(file_bucket()).distinct().collect()]
+
+
+def _append_bucketed(df: DataFrame, path: str) -> None:
+    df.withColumn(BUCKET, file_bucket()).write.partitionBy(BUCKET).mode("append").parquet(path)
 
 
 def first_deliveries(batch: DataFrame, landed_keys: DataFrame) -> DataFrame:
@@ -53,8 +87,8 @@ def read_drops_stream(spark: SparkSession, source: str, files_per_trigger: int |
 def land_batch(batch: DataFrame, landed: str) -> None:
     """Append the batch's not yet landed first-delivery rows to ``landed``."""
     spark = batch.sparkSession
-    prior = read_or_empty(spark, landed, LINE_DROPS)
-    first_deliveries(batch, prior).select(*LINE_DROPS.fieldNames()).write.mode("append").parquet(landed)
+    prior = _landed_keys(spark, landed, LINE_DROPS, _batch_buckets(batch))
+    _append_bucketed(first_deliveries(batch, prior).select(*LINE_DROPS.fieldNames()), landed)
 
 
 def clean_batch(batch: DataFrame, clean: str, quarantine: str) -> None:
@@ -64,12 +98,13 @@ def clean_batch(batch: DataFrame, clean: str, quarantine: str) -> None:
     between the two appends completes the missing one only.
     """
     spark = batch.sparkSession
-    prior = (read_or_empty(spark, clean, CLEAN).select(*DELIVERY_KEYS)
-             .unionByName(read_or_empty(spark, quarantine, QUARANTINE).select(*DELIVERY_KEYS)))
+    buckets = _batch_buckets(batch)
+    prior = (_landed_keys(spark, clean, CLEAN, buckets)
+             .unionByName(_landed_keys(spark, quarantine, QUARANTINE, buckets)))
     typed = typed_drops(first_deliveries(batch, prior)).persist()
     try:
-        clean_typed(typed).write.mode("append").parquet(clean)
-        rejected_typed(typed).write.mode("append").parquet(quarantine)
+        _append_bucketed(clean_typed(typed), clean)
+        _append_bucketed(rejected_typed(typed), quarantine)
     finally:
         typed.unpersist()
 
