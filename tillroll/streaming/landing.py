@@ -55,7 +55,10 @@ def _batch_buckets(batch: DataFrame) -> list[int]:
 
 
 def _append_bucketed(df: DataFrame, path: str) -> None:
-    df.withColumn(BUCKET, file_bucket()).write.partitionBy(BUCKET).mode("append").parquet(path)
+    # One writer task per bucket: a batch adds one file per touched bucket
+    # instead of one per task and bucket.
+    (df.withColumn(BUCKET, file_bucket()).repartition(BUCKET)
+     .write.partitionBy(BUCKET).mode("append").parquet(path))
 
 
 def first_deliveries(batch: DataFrame, landed_keys: DataFrame) -> DataFrame:
