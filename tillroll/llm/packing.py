@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.tables import read_table, slices, stored
 
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, task long, turn long")
 
 

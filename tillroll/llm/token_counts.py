@@ -21,7 +21,7 @@ from tillroll.llm.tables import read_table, slices
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 class UnigramCounter(dict):
@@ -39,32 +39,46 @@ class UnigramCounter(dict):
         for piece, score in pieces.items():
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
-        # Where no piece crosses from a character to white space, a text falls apart into
-        # stretches that can be counted one by one.
-        crossing = any(SPACE in piece.lstrip(SPACE) or re.search(r"[\t-\r]", piece)
-                       for piece in pieces)
-        self.stretch = re.compile(r"(?s).+" if crossing
-                                  else f"[\\t-\\r]|{SPACE}*[^{SPACE}\\t-\\r]+|{SPACE}+")
+        # Where no piece can cross, a text falls apart into stretches that are counted one by
+        # one: before a space, and around line ends and tabs that no piece holds.
+        apart = "".join(char for char in "\n\t" if not any(char in piece for piece in pieces))
+        crossing = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
+        ends = f"[{apart}]|" if apart else ""
+        self.stretch = re.compile("(?s).+" if crossing else
+                                  f"{ends}{SPACE}*[^{SPACE}{apart}]+|{SPACE}+")
 
     def __missing__(self, text: str) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
+        search = self.search if self.single.issuperset(text) else self.search_unknown
+        self[text] = tokens = search(text)
+        return tokens
+
+    def search(self, text: str) -> int:
+        """The number of tokens of a text whose characters are all pieces themselves."""
+        score, count = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1)
+        for last, (length, value) in self.automaton.iter(text):  # by end, then longest first
+            end = last + 1
+            reached = score[end - length] + value
+            if reached > score[end]:
+                score[end], count[end] = reached, count[end - length] + 1
+        return count[-1]
+
+    def search_unknown(self, text: str) -> int:
+        """The same for any text: where no piece is a character, the unknown comes last."""
         ending: list[list[tuple[int, float]]] = [[] for _ in range(len(text) + 1)]
         for last, piece in self.automaton.iter(text):
-            ending[last + 1].append(piece)  # longest first
+            ending[last + 1].append(piece)
         score, count = [0.0], [0]
-        for end in range(1, len(text) + 1):
-            best, tokens = -math.inf, 0
-            for length, value in ending[end]:
-                if score[end - length] + value > best:
-                    best, tokens = score[end - length] + value, count[end - length] + 1
-            char = text[end - 1]
-            if char not in self.single and score[end - 1] + self.unknown > best:
-                best = score[end - 1] + self.unknown
-                tokens = count[end - 1] + len(char.encode("utf-8", "surrogatepass"))
-            score.append(best)
-            count.append(tokens)
-        self[text] = count[-1]
+        for end, char in enumerate(text, 1):
+            ways = [(score[end - length] + value, count[end - length] + 1)
+                    for length, value in ending[end]]
+            if char not in self.single:
+                size = len(char.encode("utf-8", "surrogatepass"))
+                ways.append((score[-1] + self.unknown, count[-1] + size))
+            best = max(ways, key=lambda way: way[0])  # the first of equals
+            score.append(best[0])
+            count.append(best[1])
         return count[-1]
 
     def count(self, text: str | None) -> int:
