@@ -121,10 +121,10 @@ class Passages:
         return covered(first, self.low[chosen] + 1, self.size)
 
     def suspects(self, marks: np.ndarray) -> np.ndarray:
-        """The windows whose symbols, or whose own names, are marked as shared."""
-        found = self.around(marked(marks, self.name))
-        found[self.bare[marked(marks, self.bare_names)]] = True
-        return np.flatnonzero(found & self.valid)
+        """The windows whose symbols, or whose own names, are all marked as shared."""
+        found = self.valid & ~self.around(~marked(marks, self.name))
+        found[self.bare[~marked(marks, self.bare_names)]] = False
+        return np.flatnonzero(found)
 
 
 def marked(marks: np.ndarray, names: np.ndarray) -> np.ndarray:
