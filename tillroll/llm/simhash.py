@@ -138,11 +138,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The document with the smallest ``doc_id`` of each group of near duplicates, columns unchanged.
 
-    Of repeated rows with that id, all stay together.
+    Of repeated rows with that id, all stay together. A document without an id stays. The ids that
+    go are as many as the data has copies, so the join is planned as a merge at every size.
     """
     found = near_duplicates(docs, shingle, max_bits)
-    first = stored(found.where("doc_id = component_id").select("doc_id").distinct(), "first")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    gone = stored(found.where("doc_id <> component_id").select("doc_id").distinct(), "gone")
+    return docs.join(gone.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_fingerprints(spark, data_dir: str) -> DataFrame:
