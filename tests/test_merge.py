@@ -8,6 +8,10 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from tillroll.operators.merge import first_per_key, insert_missing, upsert_forecast
 from tillroll.session import new_run_dir
 from tillroll.sources.warehouse import Warehouse
@@ -84,3 +88,37 @@ def test_upsert_stopped_before_swap_leaves_table_unchanged(spark):
     except Exception:
         pass
     assert [tuple(r) for r in wh.read("fact_sales_forecast").collect()] == rows
+
+
+def forecast_rows(spark, *rows):
+    return spark.createDataFrame(
+        list(rows), "store_id string, product_category string, forecast_date string, "
+        "predicted_revenue string, created_at string, turn int").selectExpr(
+        "store_id", "product_category", "cast(forecast_date as date) forecast_date",
+        "cast(predicted_revenue as decimal(12,2)) predicted_revenue",
+        "cast(created_at as timestamp_ntz) created_at", "turn")
+
+
+def test_last_duplicate_wins_and_invalid_batches_change_nothing(spark):
+    wh = _wh(spark, "merge-order")
+    day, stamp = "2026-01-02", "2026-01-01 00:00:00"
+    batch = forecast_rows(spark, ("S", "c", day, "1", stamp, 3), ("S", "c", day, "2", stamp, 1))
+    assert upsert_forecast(wh, batch.coalesce(1)) == {"inserted": 1, "updated": 0, "set_aside": 0}
+    assert wh.read("fact_sales_forecast").first().predicted_revenue == 2
+    assert upsert_forecast(wh, batch, order_by="turn")["updated"] == 1
+    assert wh.read("fact_sales_forecast").first().predicted_revenue == 1
+    bad = forecast_rows(spark, (None, "c", day, "5", stamp, 1), ("S", "c", day, None, stamp, 1))
+    assert upsert_forecast(wh, bad) == {"inserted": 0, "updated": 0, "set_aside": 2}
+    assert upsert_forecast(wh, bad.limit(0)) == {"inserted": 0, "updated": 0, "set_aside": 0}
+    assert wh.read("fact_sales_forecast").count() == 1
+
+
+def test_failed_replacement_leaves_the_table(spark):
+    wh = _wh(spark, "replace-fails")
+    products = spark.createDataFrame([("P1", "n", "c", None), ("P2", "n", "c", None)],
+                                     wh.read("dim_products").schema)
+    wh.replace("dim_products", products)
+    failing = products.withColumn("category", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(PySparkException):
+        wh.replace("dim_products", failing)
+    assert wh.read("dim_products").count() == 2

@@ -53,16 +53,6 @@ def offset_date(as_of: str | Column, days: Column | int) -> Column:
     return F.date_add(base, days if isinstance(days, Column) else F.lit(days))
 
 
-def sale_timestamp(d: Column, hour: Column, minute: Column, second: Column) -> Column:
-    """A date with a time of day set, as a timestamp without time zone."""
-    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), hour, minute, second)
-
-
-def receipt_id(d: Column, number: Column) -> Column:
-    """Receipt id in the feed's form ``TX_<yyyyMMdd>_<number>``."""
-    return F.concat_ws("_", F.lit("TX"), F.date_format(d, "yyyyMMdd"), number.cast("string"))
-
-
 def line_amount(quantity: Column, price: Column) -> Column:
     """Quantity times unit price, exact (decimal(21,2) for decimal(10,2) prices)."""
     return quantity * price

@@ -149,7 +149,7 @@ class ContractViolation(ValueError):
 
 def assert_no_violations(violations: DataFrame) -> None:
     """Refuse the batch when any rule count is non-zero."""
-    bad = violations.where(F.col("violations") > 0).limit(20).collect()
+    bad = violations.where(F.col("violations") > 0).collect()
     if bad:
         detail = ", ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.violations}" for r in bad)
         raise ContractViolation(detail)
@@ -228,8 +228,3 @@ def offer_conflicts(products: DataFrame, offers: DataFrame) -> DataFrame:
     return (j.select("offer_id", "product_id", changed.alias("changed"), "stored_cost",
                      F.col("cost_price").alias("offered_cost"))
             .where(F.length("changed") > 0))
-
-
-def sale_dates(lines: DataFrame) -> DataFrame:
-    """Lines with their calendar sale date."""
-    return lines.withColumn("sale_date", sale_date("timestamp"))

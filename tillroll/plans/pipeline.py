@@ -109,10 +109,39 @@ def completed_stages(wh: Warehouse, as_of: str) -> set[str]:
     return {r.stage for r in rows}
 
 
-def log_stage(wh: Warehouse, as_of: str, stage_name: str, rows: int) -> None:
-    """Record a finished stage with its row count."""
+def load_stamp(wh: Warehouse, as_of: str, loaded_at: str | None) -> str:
+    """The load stamp of a run date: the one its first attempt logged, or a new one, logged now."""
+    started = (wh.read("run_log").where((F.col("as_of") == F.to_date(F.lit(as_of)))
+                                        & (F.col("stage") == "ingest started"))
+               .agg(F.min("finished_at")).first()[0])
+    if started is None:
+        started = dt.datetime.fromisoformat(loaded_at) if loaded_at else dt.datetime.now()
+        log_stage(wh, as_of, "ingest started", 0, started)
+    return str(started)
+
+
+def resume_ingest(wh: Warehouse, feed: DataFrame, as_of: str, days_back: int = 1,
+                  loaded_at: str | None = None) -> int:
+    """Load the trailing days once, however often a stopped run is started again.
+
+    An append shows all of its rows or none. So if lines of these sale dates carry the
+    stamp that the first attempt logged, they are complete and are only counted.
+    """
+    stamp_at = load_stamp(wh, as_of, loaded_at)
+    day = dt.date.fromisoformat(as_of)
+    dates = [day - dt.timedelta(days=back) for back in range(1, days_back + 1)]
+    loaded = 0
+    if dates:
+        loaded = (wh.read_partitions("raw_transactions", dates)
+                  .where(F.col("ingested_at") == F.lit(stamp_at).cast("timestamp_ntz")).count())
+    return loaded or ingest_sales(wh, feed, as_of, days_back, stamp_at)
+
+
+def log_stage(wh: Warehouse, as_of: str, stage_name: str, rows: int,
+              at: dt.datetime | None = None) -> None:
+    """Record a stage with its row count and its time, now unless given."""
     entry = wh.spark.createDataFrame(
-        [(dt.date.fromisoformat(as_of), stage_name, int(rows), dt.datetime.now())],
+        [(dt.date.fromisoformat(as_of), stage_name, int(rows), at or dt.datetime.now())],
         "as_of date, stage string, rows bigint, finished_at timestamp_ntz")
     wh.append("run_log", entry)
 
@@ -141,7 +170,7 @@ def run_daily(wh: Warehouse, feed: DataFrame, as_of: str, loaded_at: str | None
     done = completed_stages(wh, as_of)
     counts: dict[str, int] = {}
     if "ingest" not in done:
-        counts["lines_loaded"] = ingest_sales(wh, feed, as_of, days_back, loaded_at)
+        counts["lines_loaded"] = resume_ingest(wh, feed, as_of, days_back, loaded_at)
         log_stage(wh, as_of, "ingest", counts["lines_loaded"])
     if "mart" not in done:
         if mart_mode == "rebuild":

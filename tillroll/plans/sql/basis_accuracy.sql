@@ -1,15 +1,7 @@
 -- Both no-noise baselines, forecast at weekly run dates from 2025-01-08 to
 -- 2025-12-24 and scored against the seven days after each run date.
 WITH mart AS (
-SELECT CAST(r."timestamp" AS DATE) AS transaction_date, r.store_id,
-       p.category AS product_category, r.payment_method,
-       CAST(SUM(r.quantity) AS BIGINT) AS total_qty_sold,
-       SUM(r.total_amount) AS total_revenue,
-       SUM(r.quantity * p.cost_price) AS total_cost,
-       SUM(r.total_amount) - SUM(r.quantity * p.cost_price) AS net_profit
-FROM receipt_lines r
-JOIN product_dim p ON r.product_id = p.product_id
-GROUP BY 1, 2, 3, 4
+{{mart of receipt_lines}}
 ), runs AS (
   SELECT CAST(r AS DATE) AS run_date
   FROM generate_series(TIMESTAMP '2025-01-08', TIMESTAMP '2025-12-24', INTERVAL 7 DAY) t(r)

@@ -1,14 +1,6 @@
 -- Monthly revenue, profit and selling stores per city and store type.
 WITH mart AS (
-SELECT CAST(r."timestamp" AS DATE) AS transaction_date, r.store_id,
-       p.category AS product_category, r.payment_method,
-       CAST(SUM(r.quantity) AS BIGINT) AS total_qty_sold,
-       SUM(r.total_amount) AS total_revenue,
-       SUM(r.quantity * p.cost_price) AS total_cost,
-       SUM(r.total_amount) - SUM(r.quantity * p.cost_price) AS net_profit
-FROM receipt_lines r
-JOIN product_dim p ON r.product_id = p.product_id
-GROUP BY 1, 2, 3, 4
+{{mart of receipt_lines}}
 ),
 mart_stores AS (
   SELECT m.*, s.city, s.store_type, s.store_name FROM mart m LEFT JOIN store_dim s ON m.store_id = s.store_id

@@ -5,15 +5,7 @@ SELECT transaction_id, "timestamp", store_id, product_id, quantity, price_per_it
 FROM receipt_lines
 GROUP BY ALL
 ), mart AS (
-SELECT CAST(r."timestamp" AS DATE) AS transaction_date, r.store_id,
-       p.category AS product_category, r.payment_method,
-       CAST(SUM(r.quantity) AS BIGINT) AS total_qty_sold,
-       SUM(r.total_amount) AS total_revenue,
-       SUM(r.quantity * p.cost_price) AS total_cost,
-       SUM(r.total_amount) - SUM(r.quantity * p.cost_price) AS net_profit
-FROM lines r
-JOIN product_dim p ON r.product_id = p.product_id
-GROUP BY 1, 2, 3, 4
+{{mart of lines}}
 )
 SELECT m.*, s.store_name, s.city, s.store_type,
        CASE WHEN m.total_revenue <> 0 THEN CAST(m.net_profit AS DOUBLE) / CAST(m.total_revenue AS DOUBLE) END AS margin

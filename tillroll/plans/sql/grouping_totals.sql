@@ -1,14 +1,6 @@
 -- Mart totals for each mart key alone and the grand total.
 WITH mart AS (
-SELECT CAST(r."timestamp" AS DATE) AS transaction_date, r.store_id,
-       p.category AS product_category, r.payment_method,
-       CAST(SUM(r.quantity) AS BIGINT) AS total_qty_sold,
-       SUM(r.total_amount) AS total_revenue,
-       SUM(r.quantity * p.cost_price) AS total_cost,
-       SUM(r.total_amount) - SUM(r.quantity * p.cost_price) AS net_profit
-FROM receipt_lines r
-JOIN product_dim p ON r.product_id = p.product_id
-GROUP BY 1, 2, 3, 4
+{{mart of receipt_lines}}
 )
 SELECT 'transaction_date' AS "grouping", CAST(strftime(transaction_date, '%Y-%m-%d') AS VARCHAR) AS value, CAST(COUNT(*) AS BIGINT) AS rows,
        CAST(SUM(total_qty_sold) AS BIGINT) AS units, CAST(SUM(total_revenue) AS DOUBLE) AS revenue,

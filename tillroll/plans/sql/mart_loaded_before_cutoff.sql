@@ -1,10 +1,2 @@
 -- The mart from lines loaded before 2025-07-01.
-SELECT CAST(r."timestamp" AS DATE) AS transaction_date, r.store_id,
-       p.category AS product_category, r.payment_method,
-       CAST(SUM(r.quantity) AS BIGINT) AS total_qty_sold,
-       SUM(r.total_amount) AS total_revenue,
-       SUM(r.quantity * p.cost_price) AS total_cost,
-       SUM(r.total_amount) - SUM(r.quantity * p.cost_price) AS net_profit
-FROM (SELECT * FROM receipt_lines WHERE ingested_at < TIMESTAMP '2025-07-01 00:00:00') r
-JOIN product_dim p ON r.product_id = p.product_id
-GROUP BY 1, 2, 3, 4
+{{mart of (SELECT * FROM receipt_lines WHERE ingested_at < TIMESTAMP '2025-07-01 00:00:00')}}

@@ -1,14 +1,6 @@
 -- Every series with its date range, rows, trading days and payment labels.
 WITH mart AS (
-SELECT CAST(r."timestamp" AS DATE) AS transaction_date, r.store_id,
-       p.category AS product_category, r.payment_method,
-       CAST(SUM(r.quantity) AS BIGINT) AS total_qty_sold,
-       SUM(r.total_amount) AS total_revenue,
-       SUM(r.quantity * p.cost_price) AS total_cost,
-       SUM(r.total_amount) - SUM(r.quantity * p.cost_price) AS net_profit
-FROM receipt_lines r
-JOIN product_dim p ON r.product_id = p.product_id
-GROUP BY 1, 2, 3, 4
+{{mart of receipt_lines}}
 )
 SELECT store_id, product_category, MIN(transaction_date) AS first_date, MAX(transaction_date) AS last_date,
        CAST(COUNT(*) AS BIGINT) AS mart_rows, CAST(COUNT(DISTINCT transaction_date) AS BIGINT) AS trading_days,

@@ -40,15 +40,13 @@ def mart_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialize_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mart as a SQL model over a staging view; store it twice."""
+    """Build the mart from a staging view and store it twice; the second build replaces the first."""
     lines, products = read_inputs(spark, data_dir, "receipt_lines", "product_dim")
     wh = fresh_warehouse(spark, "materialize")
     tag = uuid.uuid4().hex[:8]
     staged = wh.view(f"stg_lines_{tag}", marts.stage_lines(lines))
-    dims = wh.view(f"dim_products_{tag}", products)
     for _ in range(2):
-        mart = spark.sql(marts.MART_MODEL_SQL.format(staged_view=staged, products_view=dims))
-        wh.replace("mart_daily_sales", mart)
+        wh.replace("mart_daily_sales", marts.mart_of_staged(spark.table(staged), products))
     return wh.read("mart_daily_sales")
 
 

@@ -40,7 +40,7 @@ def scratch_root(spark: SparkSession) -> str:
 
     It is the session's checkpoint directory (``spark.checkpoint.dir``),
     which a cluster points at shared storage. Only when none is configured
-    does this fall back to a folder under the SQL warehouse directory and
+    does a local session fall back to a folder under the SQL warehouse directory and
     register it as the checkpoint directory.
     """
     sc = spark.sparkContext
@@ -49,6 +49,8 @@ def scratch_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

@@ -158,9 +158,15 @@ class Warehouse:
         self._aligned(table, df).write.insertInto(self.name(table), overwrite=False)
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Replace the whole table with ``df``."""
+        """Replace the whole table with ``df``.
+
+        ``df`` is first computed in full into a folder of its own. If that fails, the
+        stored rows are as they were; only finished rows are moved into the table.
+        """
+        staged, path = self.stage(df, "replace")
         with self._overwrite_mode("static"):
-            self._aligned(table, df).write.insertInto(self.name(table), overwrite=True)
+            self._aligned(table, staged).write.insertInto(self.name(table), overwrite=True)
+        self.drop_scratch(path)
 
     def replace_partitions(self, table: str, df: DataFrame) -> None:
         """Replace only the partitions (dates) present in ``df``."""
