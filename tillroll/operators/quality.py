@@ -6,6 +6,8 @@ that fail are kept with a reason rather than dropped, so nothing is lost.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,42 +107,43 @@ def validate_lines(lines: DataFrame, stores: DataFrame, products: DataFrame,
     return flagged.select(*LINE_COLUMNS, F.explode(broken).alias("rule"))
 
 
-def check_contract(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Rows breaking each declared key, length and numeric-range rule.
+def rule_violations(table: str, rows: DataFrame) -> DataFrame:
+    """Rows breaking each key, length and numeric-range rule that ``table`` declares.
 
-    One single-pass aggregate per table; the key checks add one aggregate on
-    the key. Zero counts are reported too.
+    One single-pass aggregate; the key check adds one aggregate on the key. Zero
+    counts are reported too.
     """
-    tables = {"receipt_lines": lines, "product_dim": products, "store_dim": stores}
+    measures: list[Column] = []
+    for column, limit in LENGTH_LIMITS[table].items():
+        measures.append(F.count(F.when(F.length(column) > limit, 1)).alias(f"{column}|too_long"))
+    for column in DECIMAL_COLUMNS.get(table, []):
+        # Values beyond decimal(10,2): at least 10^8 in magnitude.
+        measures.append(F.count(F.when(F.abs(F.col(column)) >= 10 ** 8, 1))
+                        .alias(f"{column}|overflow"))
+    key = PRIMARY_KEYS.get(table)
+    if key:
+        measures.append(F.count(F.when(F.col(key).isNull(), 1)).alias(f"{key}|null_key"))
+    counts = [rows.agg(*measures)]
+    if key:
+        counts.append(rows.where(F.col(key).isNotNull()).groupBy(key).count()
+                      .agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))),
+                                      F.lit(0)).alias(f"{key}|repeated_key")))
     parts = []
-    for table, df in tables.items():
-        measures: list[Column] = []
-        for column, limit in LENGTH_LIMITS[table].items():
-            measures.append(F.count(F.when(F.length(column) > limit, 1)).alias(f"{column}|too_long"))
-        for column in DECIMAL_COLUMNS.get(table, []):
-            # Values beyond decimal(10,2): at least 10^8 in magnitude.
-            measures.append(F.count(F.when(F.abs(F.col(column)) >= 10 ** 8, 1))
-                            .alias(f"{column}|overflow"))
-        key = PRIMARY_KEYS.get(table)
-        if key:
-            measures.append(F.count(F.when(F.col(key).isNull(), 1)).alias(f"{key}|null_key"))
-        counts = [df.agg(*measures)]
-        if key:
-            counts.append(df.where(F.col(key).isNotNull()).groupBy(key).count()
-                          .agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))),
-                                          F.lit(0)).alias(f"{key}|repeated_key")))
-        for wide in counts:
-            long_form = wide.unpivot([], [F.col(c).cast("bigint").alias(c) for c in wide.columns],
-                                     "check", "violations")
-            parts.append(long_form.select(
-                F.lit(table).alias("table_name"),
-                F.split("check", r"\|")[0].alias("column_name"),
-                F.split("check", r"\|")[1].alias("rule"),
-                F.col("violations")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for wide in counts:
+        long_form = wide.unpivot([], [F.col(c).cast("bigint").alias(c) for c in wide.columns],
+                                 "check", "violations")
+        parts.append(long_form.select(
+            F.lit(table).alias("table_name"),
+            F.split("check", r"\|")[0].alias("column_name"),
+            F.split("check", r"\|")[1].alias("rule"),
+            F.col("violations")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def check_contract(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Rows breaking each declared rule of the three tables."""
+    tables = {"receipt_lines": lines, "product_dim": products, "store_dim": stores}
+    return reduce(DataFrame.unionByName, (rule_violations(*table) for table in tables.items()))
 
 
 class ContractViolation(ValueError):

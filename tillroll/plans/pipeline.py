@@ -21,11 +21,28 @@ from tillroll.schemas import FEED_COLUMNS
 from tillroll.sources.warehouse import Warehouse
 
 
-def load_dimensions(wh: Warehouse, stores: DataFrame, products: DataFrame) -> dict[str, int]:
-    """Create the tables and insert every store and product not stored yet."""
+def load_dimensions(wh: Warehouse, stores: DataFrame, products: DataFrame,
+                    refuse_violations: bool = False) -> dict[str, int]:
+    """Create the tables and insert every store and product not stored yet.
+
+    With ``refuse_violations``, a table whose batch breaks a declared key, length or range
+    takes none of it.
+    """
     wh.create_tables()
-    return {"stores": insert_missing(wh, "dim_stores", stores, ["store_id"]),
-            "products": insert_missing(wh, "dim_products", products, ["product_id"])}
+    return {"stores": insert_missing(wh, "dim_stores", stores, ["store_id"],
+                                     refuse_violations=refuse_violations),
+            "products": insert_missing(wh, "dim_products", products, ["product_id"],
+                                       refuse_violations=refuse_violations)}
+
+
+def insert_offers(wh: Warehouse, offers: DataFrame, as_of: str) -> dict[str, int]:
+    """Insert the first offer of each product not stored yet; log and return both counts."""
+    incoming = offers.select("product_id", "product_name", "category", "cost_price", "offer_id")
+    inserted = insert_missing(wh, "dim_products", incoming, ["product_id"], order_by="offer_id")
+    counts = {"offers inserted": inserted, "offers ignored": offers.count() - inserted}
+    for name, rows in counts.items():
+        log_stage(wh, as_of, name, rows)
+    return counts
 
 
 def trailing_days(feed: DataFrame, as_of: str, days_back: int = 1) -> DataFrame:

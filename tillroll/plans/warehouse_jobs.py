@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import marts, quality
-from tillroll.operators.merge import insert_missing
 from tillroll.plans import pipeline
 from tillroll.schemas import CLEAN, DIM_PRODUCTS, FLAGGED, QUARANTINE
 from tillroll.session import new_run_dir
@@ -112,24 +111,25 @@ def forecast_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_missing_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge catalog offers into the product dimension, inserting only new ids."""
+    """Merge catalog offers into the product dimension, inserting only new ids.
+
+    The run log tells how many offers were inserted and how many were ignored.
+    """
     products, offers = read_inputs(spark, data_dir, "product_dim", "product_offers")
     wh = fresh_warehouse(spark, "offers")
     wh.replace("dim_products", products)
-    incoming = offers.select("product_id", "product_name", "category", "cost_price", "offer_id")
-    insert_missing(wh, "dim_products", incoming, ["product_id"], order_by="offer_id")
+    pipeline.insert_offers(wh, offers, FEED_AS_OF)
     return wh.read("dim_products")
 
 
 def clean_delivered_lines(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str, str]:
-    """Type delivered rows once, store passing rows and quarantine the rest."""
+    """Type delivered rows, store passing rows and quarantine the rest."""
     wh = fresh_warehouse(spark, "clean")
     wh.create_table("clean_lines", CLEAN)
     wh.create_table("line_quarantine", QUARANTINE)
-    typed, path = wh.stage(quality.typed_drops(read_input(spark, data_dir, "line_drops")), "typed")
-    wh.append("clean_lines", quality.clean_typed(typed))
-    wh.append("line_quarantine", quality.rejected_typed(typed))
-    wh.drop_scratch(path)
+    clean, rejects = quality.clean_lines(read_input(spark, data_dir, "line_drops"))
+    wh.append("clean_lines", clean)
+    wh.append("line_quarantine", rejects)
     return wh, "clean_lines", "line_quarantine"
 
 

@@ -85,6 +85,9 @@ LENGTH_LIMITS = {
     "store_dim": {"store_id": 20, "store_name": 100, "city": 50, "store_type": 20},
 }
 PRIMARY_KEYS = {"product_dim": "product_id", "store_dim": "store_id"}
+# The input table that declares the rules of a warehouse table.
+DECLARED_AS = {"dim_products": "product_dim", "dim_stores": "store_dim",
+               "raw_transactions": "receipt_lines"}
 DECIMAL_COLUMNS = {
     "receipt_lines": ["price_per_item", "total_amount"],
     "product_dim": ["cost_price"],

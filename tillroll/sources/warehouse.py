@@ -145,10 +145,12 @@ class Warehouse:
         if table in DERIVED_PARTITIONS and partition not in df.columns:
             df = df.withColumn(partition, DERIVED_PARTITIONS[table][1]())
         aligned = df.select(*cols)
-        if not partition or table in DERIVED_PARTITIONS:
-            # Staging lines stay spread over all tasks: one day of lines is
-            # far too much for one task; each task writes a file per date.
+        if not partition:
             return aligned
+        if table in DERIVED_PARTITIONS:
+            # One day of lines can be too much for one task: large dates are
+            # split over several and small ones written together.
+            return aligned.hint("rebalance", partition)
         # Aggregated tables are small per date: one task per date keeps one
         # file per date partition.
         return aligned.repartition(partition)

@@ -6,12 +6,12 @@ first delivery lands. Every micro-batch is merged against what has already
 landed, by key, so a micro-batch replayed after a crash adds nothing twice
 and a restart from the checkpoint neither loses nor repeats rows.
 
-Landed rows are stored in hash buckets of their file name. A micro-batch
-collects only its own buckets (at most ``FILE_BUCKETS`` ids) and reads the
-landed keys of those buckets alone, so its cost follows the batch, not all
-that has landed before. The work is then two joins restricted to the
-batch's own file names: the landed rows of those files (a semi join) and an
-anti join on ``(drop_file, row_no)``.
+Landed rows are stored by the sale date in their file's name. A micro-batch
+collects only its own dates and reads the landed keys of those dates alone,
+so its cost follows the files of the days that it delivers, not all history.
+The work is then two joins restricted to the batch's own file names: the
+landed rows of those files (a semi join) and an anti join on
+``(drop_file, row_no)``. The batch itself is scanned once and kept meanwhile.
 """
 
 from __future__ import annotations
@@ -25,40 +25,42 @@ from tillroll.schemas import CLEAN, LINE_DROPS, QUARANTINE
 from tillroll.sources.files import read_or_empty
 
 DELIVERY_KEYS = ["drop_file", "arrived_at", "row_no"]
-FILE_BUCKETS = 256
-BUCKET = "file_bucket"
+UNDATED_SHELVES = 256
+SHELF = "shelf"
 
 
-def file_bucket() -> F.Column:
-    """The hash bucket a row's file name is stored under."""
-    return F.pmod(F.xxhash64("drop_file"), F.lit(FILE_BUCKETS)).cast("int")
+def file_shelf() -> F.Column:
+    """Where a file's rows are stored: under the date in its name, else under a hash of the name."""
+    date = F.regexp_extract("drop_file", r"\d{4}-\d{2}-\d{2}", 0)
+    undated = F.concat(F.lit("undated-"), F.pmod(F.xxhash64("drop_file"), F.lit(UNDATED_SHELVES)))
+    return F.when(date != "", date).otherwise(undated)
 
 
-def _with_bucket(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+def _with_shelf(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(SHELF, T.StringType())])
 
 
 def read_landed(spark: SparkSession, path: str, schema: T.StructType = LINE_DROPS) -> DataFrame:
-    """A bucketed landing folder with its declared columns."""
-    return read_or_empty(spark, path, _with_bucket(schema)).select(*schema.fieldNames())
+    """A landing folder with its declared columns."""
+    return read_or_empty(spark, path, _with_shelf(schema)).select(*schema.fieldNames())
 
 
 def _landed_keys(spark: SparkSession, path: str, schema: T.StructType,
-                 buckets: list[int]) -> DataFrame:
-    """Delivery keys stored under ``path`` in the given buckets (pruned at the scan)."""
-    df = read_or_empty(spark, path, _with_bucket(schema))
-    return df.where(F.col(BUCKET).isin(buckets)).select(*DELIVERY_KEYS)
+                 shelves: list[str]) -> DataFrame:
+    """Delivery keys stored under ``path`` on the given shelves (pruned at the scan)."""
+    df = read_or_empty(spark, path, _with_shelf(schema))
+    return df.where(F.col(SHELF).isin(shelves)).select(*DELIVERY_KEYS)
 
 
-def _batch_buckets(batch: DataFrame) -> list[int]:
-    return [r[0] for r in batch.select(file_bucket()).distinct().collect()]
+def _shelves(batch: DataFrame) -> list[str]:
+    """The batch's shelves: sale dates, so bounded by the calendar, and undated ones."""
+    return [r[0] for r in batch.select(file_shelf()).distinct().collect()]
 
 
-def _append_bucketed(df: DataFrame, path: str) -> None:
-    # One writer task per bucket: a batch adds one file per touched bucket
-    # instead of one per task and bucket.
-    (df.withColumn(BUCKET, file_bucket()).repartition(BUCKET)
-     .write.partitionBy(BUCKET).mode("append").parquet(path))
+def _append(df: DataFrame, path: str) -> None:
+    # Small dates are written together by one task, large ones are split over several.
+    (df.withColumn(SHELF, file_shelf()).hint("rebalance", SHELF)
+     .write.partitionBy(SHELF).mode("append").parquet(path))
 
 
 def first_deliveries(batch: DataFrame, landed_keys: DataFrame) -> DataFrame:
@@ -89,9 +91,12 @@ def read_drops_stream(spark: SparkSession, source: str, files_per_trigger: int |
 
 def land_batch(batch: DataFrame, landed: str) -> None:
     """Append the batch's not yet landed first-delivery rows to ``landed``."""
-    spark = batch.sparkSession
-    prior = _landed_keys(spark, landed, LINE_DROPS, _batch_buckets(batch))
-    _append_bucketed(first_deliveries(batch, prior).select(*LINE_DROPS.fieldNames()), landed)
+    batch = batch.persist()
+    try:
+        prior = _landed_keys(batch.sparkSession, landed, LINE_DROPS, _shelves(batch))
+        _append(first_deliveries(batch, prior).select(*LINE_DROPS.fieldNames()), landed)
+    finally:
+        batch.unpersist()
 
 
 def clean_batch(batch: DataFrame, clean: str, quarantine: str) -> None:
@@ -100,16 +105,17 @@ def clean_batch(batch: DataFrame, clean: str, quarantine: str) -> None:
     Rows already in either table are skipped, so a replay after a crash
     between the two appends completes the missing one only.
     """
-    spark = batch.sparkSession
-    buckets = _batch_buckets(batch)
-    prior = (_landed_keys(spark, clean, CLEAN, buckets)
-             .unionByName(_landed_keys(spark, quarantine, QUARANTINE, buckets)))
+    spark, batch = batch.sparkSession, batch.persist()
+    shelves = _shelves(batch)
+    prior = (_landed_keys(spark, clean, CLEAN, shelves)
+             .unionByName(_landed_keys(spark, quarantine, QUARANTINE, shelves)))
     typed = typed_drops(first_deliveries(batch, prior)).persist()
     try:
-        _append_bucketed(clean_typed(typed), clean)
-        _append_bucketed(rejected_typed(typed), quarantine)
+        _append(clean_typed(typed), clean)
+        _append(rejected_typed(typed), quarantine)
     finally:
         typed.unpersist()
+        batch.unpersist()
 
 
 def start_landing(spark: SparkSession, source: str, landed: str, checkpoint: str,
