@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 from tillroll.llm.tables import read_table, slices, stored
 
 REMEMBERED = 1_000_000
+TOGETHER = 200
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, task long, turn long")
 
 
@@ -30,21 +31,34 @@ class WordIds(dict):
     """The token ids of words as little-endian bytes, remembered from one text to the next.
 
     The tokenizer never joins characters across white space, so a text's ids are
-    those of its words in a row.
+    those of its words in a row. New words are tokenized many at a time, each followed by a
+    word of its own that marks its end.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        mark = self.ids_of([b"\0"])[0]
+        self.mark = int(mark[0]) if len(mark) == 1 else -1
+
+    def ids_of(self, texts: list[bytes]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast([text.decode() for text in texts],
+                                                 add_special_tokens=False)
+        return [np.array(ids.ids, "<u4") for ids in found]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         if len(self) > REMEMBERED:
             self.clear()
         split = [(text or "").encode().split() for text in texts]
         new = list(set().union(*split) - self.keys())
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new],
-                                                 add_special_tokens=False)
-        self.update((word, np.array(ids.ids, "<u4").tobytes()) for word, ids in zip(new, found))
+        groups = [new[i:i + TOGETHER] for i in range(0, len(new), TOGETHER)]
+        for group, ids in zip(groups, self.ids_of([b" \0 ".join([*group, b""]) for group in groups])):
+            ends = (4 * np.flatnonzero(ids == self.mark)).tolist()
+            if len(ends) == len(group):
+                data, starts = ids.tobytes(), [0, *(end + 4 for end in ends)]
+                self.update((word, data[start:end]) for word, start, end in zip(group, starts, ends))
+            else:  # a word holds the mark itself, or the tokenizer has no single id for it
+                self.update(zip(group, map(np.ndarray.tobytes, self.ids_of(group))))
         return (b"".join(map(self.__getitem__, words)) for words in split)
 
 
