@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["receipt_lines", "line_drops", "product_dim", "store_dim", "price_list", "product_offers"]
+TABLES = ["receipt_lines", "line_drops", "product_dim", "store_dim", "price_list", "product_offers",
+          "product_versions", "refunds"]
 
 
 def duck(data_dir: str):

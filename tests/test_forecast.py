@@ -125,3 +125,19 @@ def test_accuracy_matches_direct_scoring_for_any_schedule(spark):
         for k, (n, f, a) in want.items():
             assert got[k][0] == n
             assert abs(got[k][1] - f) < 1e-9 and abs(got[k][2] - a) < 1e-9
+
+
+def test_trained_forecast_beats_the_mean_and_ignores_later_sales(spark, data_root):
+    from tillroll.operators.trained_forecast import forecast_errors, trained_forecast
+    from tillroll.plans.jobs import daily_sales_view
+
+    mart = daily_sales_view(spark, f"{data_root}/sf0.01")
+    forecast = trained_forecast(mart, "2025-12-24").persist()
+    errors = forecast_errors(forecast, mart).first()
+    assert errors.model_error < 0.9 * errors.baseline_error
+    assert 0.5 < errors.predicted_total / errors.actual_total < 2
+    assert forecast.where("predicted_revenue is null or isnan(predicted_revenue)").count() == 0
+    known = trained_forecast(mart.where("transaction_date < '2025-12-24'"), "2025-12-24")
+    change = F.max(F.abs(F.col("k.predicted_revenue") - F.col("f.predicted_revenue")))
+    same = known.alias("k").join(forecast.alias("f"), ["forecast_date", "store_id", "product_category"])
+    assert same.count() == forecast.count() and same.agg(change).first()[0] < 1e-6

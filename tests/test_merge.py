@@ -122,3 +122,30 @@ def test_failed_replacement_leaves_the_table(spark):
     with pytest.raises(PySparkException):
         wh.replace("dim_products", failing)
     assert wh.read("dim_products").count() == 2
+
+
+def mart_rows(spark, wh, *dates):
+    return spark.createDataFrame([(d, "S", "c", "card", 1, D(1), D(1), D(0)) for d in dates],
+                                 wh.read("mart_daily_sales").schema)
+
+
+def test_replaced_mart_loses_old_dates_only_once_the_new_ones_are_written(spark, monkeypatch):
+    wh = _wh(spark, "replace-dates")
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+
+    def stored():
+        return {r.transaction_date for r in wh.read("mart_daily_sales").collect()}
+
+    wh.replace("mart_daily_sales", mart_rows(spark, wh, first, None))
+    assert stored() == {first, None}
+    aligned = wh._aligned
+    with monkeypatch.context() as patch:  # the write into the table itself fails
+        patch.setattr(Warehouse, "_aligned", lambda self, table, df: aligned(table, df).withColumn(
+            "store_id", F.raise_error(F.lit("stopped")).cast("string")))
+        with pytest.raises(PySparkException):
+            wh.replace("mart_daily_sales", mart_rows(spark, wh, first, second))
+    assert stored() == {first, None}
+    wh.replace("mart_daily_sales", mart_rows(spark, wh, second))
+    assert stored() == {second}
+    wh.replace("mart_daily_sales", mart_rows(spark, wh, second).limit(0))
+    assert stored() == set()

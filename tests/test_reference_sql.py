@@ -63,6 +63,12 @@ CASES = [
     (warehouse_jobs.insert_missing_products, "merged_catalog"),
     (warehouse_jobs.jdbc_roundtrip, "products"),
     (warehouse_jobs.validate_lines, "feed_rule_breaks"),
+    (jobs.mart_at_sale_date, "mart_with_past_costs"),
+    (warehouse_jobs.net_daily_sales, "mart_less_refunds"),
+    (jobs.refund_exceptions, "refunds_beyond_sales"),
+    (jobs.bought_together, "product_pairs"),
+    (warehouse_jobs.forecast_backfill, "year_of_forecasts"),
+    (warehouse_jobs.load_offer_batches, "offer_batch_report"),
 ]
 
 
@@ -71,3 +77,16 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_root, folder, job, sql_name):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), duck(data_dir), reference_sql(sql_name))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_landed_files_become_the_curated_mart(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    con = duck(data_dir)
+    con.register("cleaned", warehouse_jobs.clean_lines(spark, data_dir).toArrow())
+    con.execute("""CREATE OR REPLACE VIEW receipt_lines AS
+                   SELECT * EXCLUDE (drop_file, row_no, arrived_at), arrived_at AS ingested_at FROM cleaned
+                   WHERE (drop_file, arrived_at) IN (SELECT (drop_file, MIN(arrived_at)) FROM line_drops
+                                                     GROUP BY drop_file)""")
+    assert assert_same_rows(warehouse_jobs.landing_to_mart(spark, data_dir), con,
+                            reference_sql("curated_mart"))

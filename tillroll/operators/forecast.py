@@ -101,6 +101,29 @@ def forecast_revenue(mart: DataFrame, as_of: str, horizon: int = 7, volatility:
         stamp.alias("created_at"))
 
 
+def forecast_backfill(mart: DataFrame, first_run: str, last_run: str, horizon: int = 7) -> DataFrame:
+    """The forecasts, without noise, of every run date from ``first_run`` to ``last_run``.
+
+    Each run knows only the days before it. Running sums per series stand for all runs up to the
+    series' next sale, so the history is read once. ``run_date`` tells the runs apart;
+    ``created_at`` is six o'clock on that date.
+    """
+    first, last = F.to_date(F.lit(first_run)), F.to_date(F.lit(last_run))
+    order = Window.partitionBy(*SERIES).orderBy("transaction_date")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    known = series_days(mart.where(F.col("transaction_date") < last)).select(
+        *SERIES, F.sum("_rev").over(upto).alias("_sum"), F.sum("_rev_rows").over(upto).alias("_n"),
+        F.greatest(first, F.date_add("transaction_date", 1)).alias("_from"),
+        F.least(last, F.coalesce(F.lead("transaction_date").over(order), last)).alias("_to"))
+    runs = known.where("_from <= _to").withColumn("run_date", F.explode(F.sequence("_from", "_to")))
+    days = runs.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    return days.select(
+        F.date_add("run_date", F.col("_ahead")).alias("forecast_date"), *SERIES,
+        scaled_mean(F.col("_sum"), F.col("_n"), F.lit(MILLION)).alias("predicted_revenue"),
+        (F.col("run_date").cast("timestamp_ntz") + F.expr("interval 6 hours")).alias("created_at"),
+        "run_date")
+
+
 def forecast_band(mart: DataFrame, volatility: float = 0.07, basis: str = "mart_row") -> DataFrame:
     """Per series: the baseline and its low and high planning bounds."""
     v = int(round(volatility * MILLION))

@@ -8,6 +8,8 @@ map-side instead of being collected into one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,6 +150,35 @@ def frequent_products(lines: DataFrame, stores: DataFrame, min_share: float = 0.
             .select("store_type", "product_id", share.alias("line_share_est")))
 
 
+def bought_together(lines: DataFrame, min_support: str = "0.001") -> DataFrame:
+    """Pairs of products on at least ``min_support`` of all receipts, with their lift.
+
+    A pair is no more frequent than either product, so products below the limit go
+    first. That bounds how many products of a receipt can form pairs, however long it is.
+    """
+    receipt = [sale_date("timestamp").alias("sale_date"), "store_id", "transaction_id"]
+    items = (lines.where(F.col("transaction_id").isNotNull() & F.col("product_id").isNotNull())
+             .select(*receipt, "product_id").distinct())
+    total = items.select(*RECEIPT_KEYS).distinct().agg(F.count(F.lit(1)).cast("decimal(20,0)")).scalar()
+    enough = total * F.lit(Decimal(min_support))
+    frequent = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("receipts"))
+                .where(F.col("receipts") >= enough))
+    baskets = (items.join(frequent.select("product_id"), "product_id", "left_semi")
+               .groupBy(*RECEIPT_KEYS).agg(F.array_sort(F.collect_list("product_id")).alias("_all")))
+    pairs = (baskets.select("_all", F.posexplode("_all").alias("_at", "product_a"))
+             .select("product_a", F.explode(F.expr("slice(_all, _at + 2, size(_all))")).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("receipts_both"))
+             .where(F.col("receipts_both") >= enough))
+    a = frequent.select(F.col("product_id").alias("product_a"), F.col("receipts").alias("receipts_a"))
+    b = frequent.select(F.col("product_id").alias("product_b"), F.col("receipts").alias("receipts_b"))
+    n = total.cast("double")
+    return pairs.join(a, "product_a").join(b, "product_b").select(
+        "product_a", "product_b", "receipts_both", "receipts_a", "receipts_b",
+        (F.col("receipts_both") / n).alias("support"),
+        (F.col("receipts_both") * n / (F.col("receipts_a").cast("double") * F.col("receipts_b")))
+        .alias("lift"))
+
+
 # ---------------------------------------------------------------- prices
 def price_lines(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Each line with its list price and list amount (quantity times price)."""

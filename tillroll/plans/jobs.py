@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import forecast, marts, quality, reports
+from tillroll.operators import forecast, marts, quality, refunds, reports
 from tillroll.sources.tables import read_input, read_inputs
 
 FORECAST_AS_OF = "2026-01-01"
@@ -63,6 +63,11 @@ def curated_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.curated_daily_sales(lines, products, stores)
 
 
+def mart_at_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart with product category and cost as of each sale date."""
+    return marts.mart_at_sale_date(*read_inputs(spark, data_dir, "receipt_lines", "product_versions"))
+
+
 # ---------------------------------------------------------------- forecast views
 def base_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-series baselines on both bases."""
@@ -252,6 +257,16 @@ def frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.frequent_products(lines, stores)
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that are often on the same receipt."""
+    return reports.bought_together(read_input(spark, data_dir, "receipt_lines"))
+
+
+def refund_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds that the sales don't cover."""
+    return refunds.refund_exceptions(*read_inputs(spark, data_dir, "receipt_lines", "refunds"))
+
+
 def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines priced from the current price list."""
     lines, prices = read_inputs(spark, data_dir, "receipt_lines", "price_list")

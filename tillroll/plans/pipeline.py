@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sale_date
 from tillroll.operators.forecast import forecast_revenue
-from tillroll.operators.marts import daily_sales
+from tillroll.operators.marts import curated_daily_sales, daily_sales
 from tillroll.operators.merge import insert_missing, upsert_forecast
-from tillroll.schemas import FEED_COLUMNS
+from tillroll.schemas import CLEAN, FEED_COLUMNS
 from tillroll.sources.warehouse import Warehouse
+from tillroll.streaming.landing import clean_batch, read_landed
 
 
 def load_dimensions(wh: Warehouse, stores: DataFrame, products: DataFrame,
@@ -115,6 +116,18 @@ def forecast_stage(wh: Warehouse, as_of: str, created_at: str | None = None, hor
     return upsert_forecast(wh, f)
 
 
+def publish_landed(wh: Warehouse, drops: DataFrame, products: DataFrame, stores: DataFrame) -> None:
+    """Take delivered rows to the curated mart.
+
+    Each file's first delivery is cleaned and appended once; failing rows go to the
+    quarantine beside it with their reason. The mart is then rebuilt from all that has landed.
+    """
+    clean = f"{wh.root}/landed/clean"
+    clean_batch(drops, clean, f"{wh.root}/landed/quarantine")
+    lines = read_landed(wh.spark, clean, CLEAN).withColumnRenamed("arrived_at", "ingested_at")
+    wh.replace("curated_daily_sales", curated_daily_sales(lines, products, stores))
+
+
 # ---------------------------------------------------------------- run log
 STAGES = ("ingest", "mart", "forecast")
 

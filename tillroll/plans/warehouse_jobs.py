@@ -13,9 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import marts, quality
+from tillroll.operators import marts, quality, refunds
+from tillroll.operators.forecast import forecast_backfill as backfilled_forecasts
+from tillroll.operators.merge import insert_batches, upsert_forecast
+from tillroll.operators.trained_forecast import forecast_errors, trained_forecast as model_forecast
 from tillroll.plans import pipeline
-from tillroll.schemas import CLEAN, DIM_PRODUCTS, FLAGGED, QUARANTINE
+from tillroll.schemas import CLEAN, DIM_PRODUCTS, FLAGGED, QUARANTINE, REFUNDS
 from tillroll.session import new_run_dir
 from tillroll.sources import jdbc
 from tillroll.sources.tables import read_input, read_inputs
@@ -122,6 +125,56 @@ def insert_missing_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("dim_products")
 
 
+def load_offer_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer batches merged into the product dimension, with a report on each."""
+    products, offers = read_inputs(spark, data_dir, "product_dim", "product_offers")
+    wh = fresh_warehouse(spark, "offer-batches")
+    wh.replace("dim_products", products)
+    return insert_batches(wh, offers)
+
+
+def forecast_backfill(spark: SparkSession, data_dir: str, first_run: str = "2025-01-02",
+                      last_run: str = FORECAST_AS_OF) -> DataFrame:
+    """A year of daily forecasts merged into the stored forecast at once."""
+    lines, products = read_inputs(spark, data_dir, "receipt_lines", "product_dim")
+    wh = fresh_warehouse(spark, "forecast-backfill")
+    batch = backfilled_forecasts(marts.daily_sales(lines, products), first_run, last_run)
+    upsert_forecast(wh, batch, order_by="run_date")
+    return wh.read("fact_sales_forecast")
+
+
+def trained_forecast(spark: SparkSession, data_dir: str, run_date: str = "2025-12-24") -> DataFrame:
+    """The trained model's forecast of a past week; its errors go to the table ``forecast_errors``."""
+    lines, products = read_inputs(spark, data_dir, "receipt_lines", "product_dim")
+    wh = fresh_warehouse(spark, "trained-forecast")
+    wh.replace("mart_daily_sales", marts.daily_sales(lines, products))
+    mart = wh.read("mart_daily_sales")
+    forecast, _ = wh.stage(model_forecast(mart, run_date), "forecast")
+    errors = forecast_errors(forecast, mart)
+    wh.create_table("forecast_errors", errors.schema)
+    wh.append("forecast_errors", errors)
+    return forecast
+
+
+def net_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart net of refunds; those without a sale are set aside in the table ``unmatched_refunds``."""
+    lines, given_back, products = read_inputs(spark, data_dir, "receipt_lines", "refunds", "product_dim")
+    wh = fresh_warehouse(spark, "net-sales")
+    dated, _ = wh.stage(refunds.dated_refunds(lines, given_back), "refunds")
+    wh.create_table("unmatched_refunds", REFUNDS)
+    wh.append("unmatched_refunds", dated.where("not matched"))
+    return refunds.net_daily_sales(lines, dated, products)
+
+
+def landing_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files cleaned, landed once and published as the curated mart, twice over."""
+    drops, products, stores = read_inputs(spark, data_dir, "line_drops", "product_dim", "store_dim")
+    wh = fresh_warehouse(spark, "landing-mart")
+    for _ in range(2):
+        pipeline.publish_landed(wh, drops, products, stores)
+    return wh.read("curated_daily_sales")
+
+
 def clean_delivered_lines(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str, str]:
     """Type delivered rows, store passing rows and quarantine the rest."""
     wh = fresh_warehouse(spark, "clean")

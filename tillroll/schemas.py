@@ -45,6 +45,18 @@ PRODUCT_OFFERS = _struct(
     ("product_name", STRING), ("category", STRING), ("cost_price", MONEY),
 )
 
+REFUNDS = _struct(
+    ("refund_id", T.LongType()), ("refunded_at", NTZ), ("transaction_id", STRING),
+    ("store_id", STRING), ("product_id", STRING), ("quantity", T.IntegerType()),
+    ("total_amount", MONEY), ("payment_method", STRING),
+)
+
+# Each product's category and cost over time; valid_to is the first day after.
+PRODUCT_VERSIONS = _struct(
+    ("product_id", STRING), ("valid_from", T.DateType()), ("valid_to", T.DateType()),
+    ("product_name", STRING), ("category", STRING), ("cost_price", MONEY),
+)
+
 LINE_DROPS = _struct(
     ("drop_file", STRING), ("arrived_at", NTZ), ("row_no", T.IntegerType()),
     ("transaction_id", STRING), ("sold_at", STRING), ("store_id", STRING),
@@ -69,6 +81,10 @@ MART_DAILY_SALES = _struct(
 )
 MART_KEYS = ["transaction_date", "store_id", "product_category", "payment_method"]
 
+CURATED_DAILY_SALES = T.StructType(MART_DAILY_SALES.fields + [
+    T.StructField("store_name", STRING), T.StructField("city", STRING),
+    T.StructField("store_type", STRING), T.StructField("margin", T.DoubleType())])
+
 # predicted_revenue is wider than decimal(10,2) so large series cannot overflow.
 FACT_SALES_FORECAST = _struct(
     ("forecast_date", T.DateType()), ("store_id", STRING),
@@ -100,6 +116,8 @@ INPUT_SCHEMAS = {
     "store_dim": DIM_STORES,
     "price_list": PRICE_LIST,
     "product_offers": PRODUCT_OFFERS,
+    "product_versions": PRODUCT_VERSIONS,
+    "refunds": REFUNDS,
 }
 
 PAYMENT_METHODS = ["card", "cash", "transfer"]

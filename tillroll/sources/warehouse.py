@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.schemas import (DIM_PRODUCTS, DIM_STORES, FACT_SALES_FORECAST, MART_DAILY_SALES,
-                              RAW_TRANSACTIONS)
+from tillroll.schemas import (CURATED_DAILY_SALES, DIM_PRODUCTS, DIM_STORES, FACT_SALES_FORECAST,
+                              MART_DAILY_SALES, RAW_TRANSACTIONS)
 
 RUN_LOG = T.StructType([
     T.StructField("as_of", T.DateType()), T.StructField("stage", T.StringType()),
@@ -41,11 +41,15 @@ TABLES = {
     "dim_products": ("analytics", DIM_PRODUCTS, None),
     "dim_stores": ("analytics", DIM_STORES, None),
     "mart_daily_sales": ("analytics", MART_DAILY_SALES, "transaction_date"),
+    "curated_daily_sales": ("analytics", CURATED_DAILY_SALES, "transaction_date"),
     "fact_sales_forecast": ("analytics", FACT_SALES_FORECAST, "forecast_date"),
     "run_log": ("analytics", RUN_LOG, None),
 }
 
 
+# How the catalog lists the partition of rows without a date.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 # Partition columns outside a table's declared schema, derived from its rows
 # when they are written and left out when it is read. Staging is stored by
 # calendar date of the sale, so recomputing some sale dates reads only theirs.
@@ -163,13 +167,30 @@ class Warehouse:
         """Replace the whole table with ``df``.
 
         ``df`` is first computed in full into a folder of its own. If that fails, the
-        stored rows are as they were; only finished rows are moved into the table.
+        stored rows are as they were. A partitioned table's old files also stay until all
+        new ones are written; dates that ``df`` lacks go last.
         """
         staged, path = self.stage(df, "replace")
-        with self._overwrite_mode("static"):
-            self._aligned(table, staged).write.insertInto(self.name(table), overwrite=True)
+        if TABLES.get(table, (None, None, None))[2]:
+            self.replace_partitions(table, staged)
+            self._keep_partitions_of(table, staged)
+        else:
+            with self._overwrite_mode("static"):
+                self._aligned(table, staged).write.insertInto(self.name(table), overwrite=True)
         self.drop_scratch(path)
 
+    def _keep_partitions_of(self, table: str, df: DataFrame) -> None:
+        """Drop the partitions (dates, so bounded by the calendar) that ``df`` has no rows for."""
+        partition = TABLES[table][2]
+        dates = self._aligned(table, df).select(F.col(partition).cast("string")).distinct().collect()
+        kept = {NO_DATE if row[0] is None else row[0] for row in dates}
+        stored = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
+        stale = sorted({row[0].split("=", 1)[1] for row in stored} - kept)
+        if stale:
+            specs = ", ".join(f"PARTITION (`{partition}` = " + ("null)" if date == NO_DATE else f"'{date}')")
+                              for date in stale)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
+
     def replace_partitions(self, table: str, df: DataFrame) -> None:
         """Replace only the partitions (dates) present in ``df``."""
         with self._overwrite_mode("dynamic"):
