@@ -85,3 +85,19 @@ def test_close_vectors_find_nearly_all_links(spark, monkeypatch, crowd):
         assert r.kept == (r.component_id == i) and r.component_id <= i
         assert i in known or (r.n_links == 0 and r.kept)
     assert close_vectors.close_vectors(vectors(spark).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("crowd", [2048, 20])
+def test_close_vectors_verify_all_pairs_that_meet(spark, monkeypatch, crowd):
+    """With all vectors in one cell, no link may be missed, also none between two leaders' followers."""
+    monkeypatch.setattr(close_vectors, "CROWD", crowd)
+    monkeypatch.setattr(close_vectors, "cells", lambda directions: np.zeros((len(directions), 1), np.int64))
+    # In each plane, the outer two vectors come first, and only the inner two join them.
+    rows = np.zeros((48, 24))
+    for plane in range(12):
+        for place, angle in enumerate(np.radians([0, 60, 20, 40])):
+            rows[4 * plane + place, 2 * plane:2 * plane + 2] = np.cos(angle), np.sin(angle)
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)],
+                                  "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in close_vectors.close_vectors(table).collect()}
+    assert found == {i: ((1, 1, 2, 2)[i % 4], i - i % 4) for i in range(48)}

@@ -107,14 +107,16 @@ def whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table
 
 def leader_links(begins: np.ndarray, rows: np.ndarray, widths: np.ndarray,
                  min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links (row, leader) in all meetings at once.
+    """Links (row, other row) that join all close rows in each of the meetings.
 
     The first row of a meeting that no leader has linked yet leads next and is compared with
     all others, until none is left. Near copies thus cost one comparison each, while
-    unrelated vectors are all compared with one another.
+    unrelated vectors are all compared with one another. Where rows follow different
+    leaders, these rows are then compared among themselves.
     """
     meeting = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(rows))))
     open_, links = np.ones(len(rows), bool), []
+    follows = np.full(len(rows), -1)
     while open_.any():
         waiting = np.flatnonzero(open_)
         leads = waiting[np.append(True, meeting[waiting][1:] != meeting[waiting][:-1])]
@@ -125,10 +127,34 @@ def leader_links(begins: np.ndarray, rows: np.ndarray, widths: np.ndarray,
         close = np.einsum("ij,ij->i", rows[led], rows[to]) >= min_cosine
         close &= (led != to) & (widths[led] == widths[to])
         links.append((led[close], to[close]))
+        new = close & open_[led]
+        follows[led[new]] = to[new]
         open_[led[close]] = open_[leads] = False
+    followers = np.flatnonzero(follows >= 0)
+    starts = np.flatnonzero(np.diff(meeting[followers], prepend=-1))
+    for own in np.split(followers, starts[1:]):
+        if len(own) and (follows[own] != follows[own[0]]).any():
+            links += follower_links(own, rows, widths, min_cosine)
     return tuple(np.concatenate(side) for side in zip(*links))
 
 
+def follower_links(own: np.ndarray, rows: np.ndarray, widths: np.ndarray,
+                   min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that join all close rows among ``own``, at most one for each row.
+
+    Rows that have just been reached are compared with all that have not. So only pairs
+    that other links join already are left out.
+    """
+    while len(own) > 1:
+        reached, own = own[:1], own[1:]
+        while len(reached) and len(own):
+            close = rows[own] @ rows[reached].T >= min_cosine
+            close &= widths[own][:, None] == widths[reached]
+            found = close.any(axis=1)
+            yield own[found], reached[close[found].argmax(axis=1)]
+            reached, own = own[found], own[~found]
+
+
 def link_counts(begins: np.ndarray, rows: np.ndarray, widths: np.ndarray, copies: np.ndarray,
                 part: np.ndarray, alone: np.ndarray, min_cosine: float) -> np.ndarray:
     """How many vectors each row links to within its meeting, copies counted.
