@@ -101,3 +101,27 @@ def test_close_vectors_verify_all_pairs_that_meet(spark, monkeypatch, crowd):
                                   "vec_id long, embedding array<double>")
     found = {r.vec_id: (r.n_links, r.component_id) for r in close_vectors.close_vectors(table).collect()}
     assert found == {i: ((1, 1, 2, 2)[i % 4], i - i % 4) for i in range(48)}
+
+
+def loosely_linked(width=64):
+    """Pairs and chains of unit vectors, each at a cosine of 0.90 to 0.97 to the one before."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for length in [2] * 600 + [5] * 100:
+        row = rng.normal(size=width)
+        rows.append(row / np.linalg.norm(row))
+        for cosine in rng.uniform(0.9, 0.97, length - 1):
+            aside = rng.normal(size=width)
+            aside -= aside @ rows[-1] * rows[-1]
+            rows.append(cosine * rows[-1] + math.sqrt(1 - cosine ** 2) * aside / np.linalg.norm(aside))
+    return np.array(rows)
+
+
+def test_close_vectors_find_loose_links(spark):
+    rows = loosely_linked()
+    links = (rows @ rows.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)],
+                                  "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in close_vectors.close_vectors(table).collect()}
+    assert all(found[i] <= links[i] for i in found)
+    assert sum(found.values()) >= 0.9 * links.sum() > 1500
