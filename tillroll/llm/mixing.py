@@ -1,9 +1,9 @@
 """Mixing sources to target weights by repeating or thinning out their documents.
 
 Each source has a target number of words. Its repetition rate is the target
-divided by the words it has. Every document is emitted ``floor(rate)`` times,
-and a hash-seeded draw decides on one more copy with the probability that is
-left over.
+divided by the words it has. Every document is emitted ``floor(rate)`` times.
+A hash-seeded draw decides which documents get one more copy, so that these
+hold about the fraction of the source's words that is left over.
 """
 
 from __future__ import annotations
