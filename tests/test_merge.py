@@ -113,39 +113,45 @@ def test_last_duplicate_wins_and_invalid_batches_change_nothing(spark):
     assert wh.read("fact_sales_forecast").count() == 1
 
 
-def test_failed_replacement_leaves_the_table(spark):
-    wh = _wh(spark, "replace-fails")
-    products = spark.createDataFrame([("P1", "n", "c", None), ("P2", "n", "c", None)],
-                                     wh.read("dim_products").schema)
-    wh.replace("dim_products", products)
-    failing = products.withColumn("category", F.raise_error(F.lit("stopped")).cast("string"))
-    with pytest.raises(PySparkException):
-        wh.replace("dim_products", failing)
-    assert wh.read("dim_products").count() == 2
-
-
 def mart_rows(spark, wh, *dates):
     return spark.createDataFrame([(d, "S", "c", "card", 1, D(1), D(1), D(0)) for d in dates],
                                  wh.read("mart_daily_sales").schema)
 
 
-def test_replaced_mart_loses_old_dates_only_once_the_new_ones_are_written(spark, monkeypatch):
-    wh = _wh(spark, "replace-dates")
-    first, second = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+def product_rows(spark, wh, *ids):
+    return spark.createDataFrame([(i, "n", "c", None) for i in ids], wh.read("dim_products").schema)
+
+
+@pytest.mark.parametrize("table, rows, old, new", [
+    ("mart_daily_sales", mart_rows, [dt.date(2025, 1, 1), None], [dt.date(2025, 1, 1), dt.date(2025, 1, 2)]),
+    ("dim_products", product_rows, ["P1", "P2"], ["P2", "P3"])])
+def test_readers_see_the_old_table_or_the_new_one(spark, monkeypatch, table, rows, old, new):
+    wh = _wh(spark, "replace")
 
     def stored():
-        return {r.transaction_date for r in wh.read("mart_daily_sales").collect()}
-
-    wh.replace("mart_daily_sales", mart_rows(spark, wh, first, None))
-    assert stored() == {first, None}
-    aligned = wh._aligned
-    with monkeypatch.context() as patch:  # the write into the table itself fails
-        patch.setattr(Warehouse, "_aligned", lambda self, table, df: aligned(table, df).withColumn(
-            "store_id", F.raise_error(F.lit("stopped")).cast("string")))
+        return sorted((row[0] for row in wh.read(table).collect()), key=str)
+
+    assert wh.replace(table, rows(spark, wh, *old)) == 2
+    assert stored() == sorted(old, key=str)
+    # The first task to write fails, or a later one does, after others have written their rows.
+    new_rows = rows(spark, wh, *new)
+    for stop in (F.lit(True), F.col(new_rows.columns[0]) == F.lit(new[-1])):
+        stopped = F.when(stop, F.raise_error(F.lit("stopped")).cast("string")).otherwise(F.lit("x"))
         with pytest.raises(PySparkException):
-            wh.replace("mart_daily_sales", mart_rows(spark, wh, first, second))
-    assert stored() == {first, None}
-    wh.replace("mart_daily_sales", mart_rows(spark, wh, second))
-    assert stored() == {second}
-    wh.replace("mart_daily_sales", mart_rows(spark, wh, second).limit(0))
-    assert stored() == set()
+            wh.replace(table, new_rows.withColumn(new_rows.columns[1], stopped))
+        assert stored() == sorted(old, key=str)
+    with monkeypatch.context() as patch:  # everything is written, but the switch doesn't happen
+        patch.setattr(Warehouse, "_switch", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            wh.replace(table, new_rows)
+    assert stored() == sorted(old, key=str)
+    reader = wh.read(table)  # planned before the switch
+    assert wh.replace(table, new_rows) == 2
+    assert stored() == sorted(new, key=str)
+    assert sorted((row[0] for row in reader.collect()), key=str) == sorted(old, key=str)
+    # A table can be built from itself, take more rows after a switch, and be emptied.
+    assert wh.replace(table, wh.read(table).limit(1)) == 1
+    assert wh.append(table, new_rows) == 2
+    assert wh.read(table).count() == 3
+    assert wh.replace(table, new_rows.limit(0)) == 0
+    assert stored() == []

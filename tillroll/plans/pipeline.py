@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sale_date
@@ -70,23 +70,18 @@ def ingest_sales(wh: Warehouse, feed: DataFrame, as_of: str, days_back: int = 1,
                  loaded_at: str | None = None) -> int:
     """Append the feed's lines of the trailing days to staging, unchanged.
 
-    Nothing is validated or deduplicated; the number of rows loaded is
-    observed during the write itself.
+    Nothing is validated or deduplicated. Returns the number of lines loaded, 0 on a
+    day without sales.
     """
     batch = stamp(trailing_days(feed.select(*FEED_COLUMNS), as_of, days_back), "ingested_at",
                   loaded_at)
-    obs = Observation("ingest")
-    wh.append("raw_transactions", batch.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
+    return wh.append("raw_transactions", batch)
 
 
 def build_mart(wh: Warehouse, products: DataFrame | None = None) -> int:
     """Rebuild the stored mart from staging, replacing all of its rows."""
     products = products if products is not None else wh.read("dim_products")
-    mart = daily_sales(wh.read("raw_transactions"), products)
-    obs = Observation("mart")
-    wh.replace("mart_daily_sales", mart.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
+    return wh.replace("mart_daily_sales", daily_sales(wh.read("raw_transactions"), products))
 
 
 def refresh_mart(wh: Warehouse, new_lines: DataFrame, products: DataFrame | None = None) -> int:
@@ -102,9 +97,7 @@ def refresh_mart(wh: Warehouse, new_lines: DataFrame, products: DataFrame | None
     # they prune staging to those date partitions at the scan.
     touched = [r[0] for r in new_lines.select(sale_date("timestamp")).distinct().collect()]
     mart = daily_sales(wh.read_partitions("raw_transactions", touched), products)
-    obs = Observation("refresh")
-    wh.replace_partitions("mart_daily_sales", mart.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
+    return wh.replace_partitions("mart_daily_sales", mart)
 
 
 def forecast_stage(wh: Warehouse, as_of: str, created_at: str | None = None, horizon: int = 7,

@@ -7,18 +7,21 @@ the forecast by forecast date, so a refresh reads and rewrites only the
 dates it touches, and a merge only the dates it changes.
 
 Writes go through Spark's file commit protocol: files of a failed job stay
-in hidden temporary folders and never become visible to readers. Merges that
-must read the table they replace are first written to a scratch folder of
-their own and only then swapped in, so a failure leaves the table unchanged.
+in hidden temporary folders and never become visible to readers. A table that is
+replaced as a whole is built in a folder of its own, and one change of the table's
+location in the catalog then switches readers to it: they see the old rows or the new
+ones, never a mix. Merges that replace only some dates of the table that they read are
+first written to a scratch folder.
 """
 
 from __future__ import annotations
 
 import contextlib
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,10 +49,6 @@ TABLES = {
     "run_log": ("analytics", RUN_LOG, None),
 }
 
-
-# How the catalog lists the partition of rows without a date.
-NO_DATE = "__HIVE_DEFAULT_PARTITION__"
-
 # Partition columns outside a table's declared schema, derived from its rows
 # when they are written and left out when it is read. Staging is stored by
 # calendar date of the sale, so recomputing some sale dates reads only theirs.
@@ -78,6 +77,7 @@ class Warehouse:
     root: str
     staging_db: str = "staging"
     analytics_db: str = "analytics"
+    builds: dict[str, list[str]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -112,8 +112,11 @@ class Warehouse:
 
     def create_table(self, table: str, schema: T.StructType, partition: str | None = None) -> None:
         part = f" PARTITIONED BY (`{partition}`)" if partition else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) "
-                       f"USING parquet{part}")
+        # Partitions are found by their folders. If the catalog listed each one with a location of
+        # its own, a new location of the table would not switch them.
+        with self._setting("spark.sql.hive.manageFilesourcePartitions", "false"):
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) "
+                           f"USING parquet{part}")
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table).replace("`", ""))
@@ -133,22 +136,21 @@ class Warehouse:
 
     # ------------------------------------------------------------ writes
     @contextlib.contextmanager
-    def _overwrite_mode(self, mode: str):
-        key = "spark.sql.sources.partitionOverwriteMode"
+    def _setting(self, key: str, value: str):
         before = self.spark.conf.get(key)
-        self.spark.conf.set(key, mode)
+        self.spark.conf.set(key, value)
         try:
             yield
         finally:
             self.spark.conf.set(key, before)
 
     def _aligned(self, table: str, df: DataFrame) -> DataFrame:
-        """Columns in the stored table's physical order (partition column last)."""
+        """Columns in the stored table's order (partition column last) and types."""
         partition = TABLES.get(table, (None, None, None))[2]
-        cols = self.spark.table(self.name(table)).columns
+        stored = self.spark.table(self.name(table)).schema
         if table in DERIVED_PARTITIONS and partition not in df.columns:
             df = df.withColumn(partition, DERIVED_PARTITIONS[table][1]())
-        aligned = df.select(*cols)
+        aligned = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in stored])
         if not partition:
             return aligned
         if table in DERIVED_PARTITIONS:
@@ -159,42 +161,50 @@ class Warehouse:
         # file per date partition.
         return aligned.repartition(partition)
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Append rows unchanged, duplicates included."""
-        self._aligned(table, df).write.insertInto(self.name(table), overwrite=False)
+    @staticmethod
+    def _counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+        """Write ``df`` and return its number of rows, counted during the write.
+
+        The counter sits above all other steps: adaptive execution removes steps below a
+        shuffle that proves empty.
+        """
+        written = Observation()
+        write(df.observe(written, F.count(F.lit(1)).alias("rows")))
+        return int(written.get["rows"])
 
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Replace the whole table with ``df``.
+    def append(self, table: str, df: DataFrame) -> int:
+        """Append rows unchanged, duplicates included; return how many."""
+        return self._counted(self._aligned(table, df),
+                             lambda rows: rows.write.insertInto(self.name(table), overwrite=False))
 
-        ``df`` is first computed in full into a folder of its own. If that fails, the
-        stored rows are as they were. A partitioned table's old files also stay until all
-        new ones are written; dates that ``df`` lacks go last.
+    def replace(self, table: str, df: DataFrame) -> int:
+        """Replace the whole table with ``df``, which may read the table itself; return its rows.
+
+        The new build is written in full to a new folder. A failure before the switch leaves the
+        table as it was, and readers that started earlier go on with the build before it. Of
+        the builds that this warehouse object made, those before the last two are removed.
         """
-        staged, path = self.stage(df, "replace")
-        if TABLES.get(table, (None, None, None))[2]:
-            self.replace_partitions(table, staged)
-            self._keep_partitions_of(table, staged)
-        else:
-            with self._overwrite_mode("static"):
-                self._aligned(table, staged).write.insertInto(self.name(table), overwrite=True)
-        self.drop_scratch(path)
-
-    def _keep_partitions_of(self, table: str, df: DataFrame) -> None:
-        """Drop the partitions (dates, so bounded by the calendar) that ``df`` has no rows for."""
-        partition = TABLES[table][2]
-        dates = self._aligned(table, df).select(F.col(partition).cast("string")).distinct().collect()
-        kept = {NO_DATE if row[0] is None else row[0] for row in dates}
-        stored = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        stale = sorted({row[0].split("=", 1)[1] for row in stored} - kept)
-        if stale:
-            specs = ", ".join(f"PARTITION (`{partition}` = " + ("null)" if date == NO_DATE else f"'{date}')")
-                              for date in stale)
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
-
-    def replace_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace only the partitions (dates) present in ``df``."""
-        with self._overwrite_mode("dynamic"):
-            self._aligned(table, df).write.insertInto(self.name(table), overwrite=True)
+        partition = TABLES.get(table, (None, None, None))[2]
+        build = f"{self.root}/_builds/{table}-{uuid.uuid4().hex[:12]}"
+        rows = self._counted(self._aligned(table, df), lambda new: (
+            new.write.partitionBy(partition) if partition else new.write).parquet(build))
+        self._switch(table, build)
+        own = self.builds.setdefault(table, [])
+        own.append(build)
+        while len(own) > 2:
+            self.drop_scratch(own.pop(0))
+        return rows
+
+    def _switch(self, table: str, build: str) -> None:
+        """Let the table's name stand for the files in ``build``: one change in the catalog."""
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{build}'")
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def replace_partitions(self, table: str, df: DataFrame) -> int:
+        """Replace only the partitions (dates) present in ``df``; return its rows."""
+        with self._setting("spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            return self._counted(self._aligned(table, df),
+                                 lambda rows: rows.write.insertInto(self.name(table), overwrite=True))
 
     def stage(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:
         """Write ``df`` to a new scratch folder and read it back.
