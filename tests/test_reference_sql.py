@@ -59,7 +59,7 @@ CASES = [
     (jobs.orphan_products, "unknown_products"),
     (jobs.orphan_stores, "unknown_stores"),
     (jobs.offer_conflicts, "conflicting_offers"),
-    (jobs.check_contract, "contract_violations"),
+    (warehouse_jobs.check_contract, "contract_violations"),
     (warehouse_jobs.insert_missing_products, "merged_catalog"),
     (warehouse_jobs.jdbc_roundtrip, "products"),
     (warehouse_jobs.validate_lines, "feed_rule_breaks"),
@@ -69,6 +69,10 @@ CASES = [
     (jobs.bought_together, "product_pairs"),
     (warehouse_jobs.forecast_backfill, "year_of_forecasts"),
     (warehouse_jobs.load_offer_batches, "offer_batch_report"),
+    (warehouse_jobs.product_history, "product_versions_by_date"),
+    (warehouse_jobs.load_new_lines, "lines_stored_once"),
+    (warehouse_jobs.weekly_revenue_range, "ranges_of_past_weeks"),
+    (jobs.supply_plan, "week_of_deliveries"),
 ]
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import forecast, marts, quality, refunds, reports
+from tillroll.operators import forecast, marts, quality, refunds, reports, supply
 from tillroll.sources.tables import read_input, read_inputs
 
 FORECAST_AS_OF = "2026-01-01"
@@ -314,8 +314,7 @@ def offer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.offer_conflicts(products, offers)
 
 
-def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of key, length and range violations per table and column."""
-    lines, products, stores = read_inputs(spark, data_dir, "receipt_lines", "product_dim",
-                                          "store_dim")
-    return quality.check_contract(lines, products, stores)
+def supply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected units and purchase cost per store and product for the week after the run date."""
+    lines, products, stores = read_inputs(spark, data_dir, "receipt_lines", "product_dim", "store_dim")
+    return supply.supply_plan(lines, products, stores, FORECAST_AS_OF)

@@ -14,20 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sale_date
+from tillroll.operators.catalog import corrected_products, product_history, repriced_products
 from tillroll.operators.forecast import forecast_revenue
 from tillroll.operators.marts import curated_daily_sales, daily_sales
-from tillroll.operators.merge import insert_missing, upsert_forecast
-from tillroll.schemas import CLEAN, FEED_COLUMNS
+from tillroll.operators.merge import insert_missing, missing_rows, upsert_forecast
+from tillroll.operators.quality import assert_no_violations, dedupe_lines, rule_violations
+from tillroll.schemas import BUSINESS_COLUMNS, CLEAN, FEED_COLUMNS
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.landing import clean_batch, read_landed
 
 
 def load_dimensions(wh: Warehouse, stores: DataFrame, products: DataFrame,
-                    refuse_violations: bool = False) -> dict[str, int]:
+                    refuse_violations: bool = True) -> dict[str, int]:
     """Create the tables and insert every store and product not stored yet.
 
-    With ``refuse_violations``, a table whose batch breaks a declared key, length or range
-    takes none of it.
+    A table whose batch breaks a declared key, length or range takes none of it, unless
+    ``refuse_violations`` is off.
     """
     wh.create_tables()
     return {"stores": insert_missing(wh, "dim_stores", stores, ["store_id"],
@@ -36,16 +38,38 @@ def load_dimensions(wh: Warehouse, stores: DataFrame, products: DataFrame,
                                        refuse_violations=refuse_violations)}
 
 
-def insert_offers(wh: Warehouse, offers: DataFrame, as_of: str) -> dict[str, int]:
+def insert_offers(wh: Warehouse, offers: DataFrame, as_of: str,
+                  refuse_violations: bool = True) -> dict[str, int]:
     """Insert the first offer of each product not stored yet; log and return both counts."""
     incoming = offers.select("product_id", "product_name", "category", "cost_price", "offer_id")
-    inserted = insert_missing(wh, "dim_products", incoming, ["product_id"], order_by="offer_id")
+    if refuse_violations:  # only the first offer of a product counts, so ids may repeat
+        assert_no_violations(rule_violations("product_dim", incoming).where("rule != 'repeated_key'"))
+    inserted = insert_missing(wh, "dim_products", incoming, ["product_id"], order_by="offer_id",
+                              refuse_violations=False)
     counts = {"offers inserted": inserted, "offers ignored": offers.count() - inserted}
     for name, rows in counts.items():
         log_stage(wh, as_of, name, rows)
     return counts
 
 
+def record_offers(wh: Warehouse, offers: DataFrame) -> int:
+    """Add catalog offers to the stored product history; return how many were new.
+
+    Offers are known by their id, so loading them again changes nothing, and loading them day by day gives
+    the same history as all at once. The versions without a first date are what the history began with.
+    """
+    new, path = wh.stage(missing_rows(wh.read("catalog_offers"), offers, ["offer_id"]), "offers")
+    added = new.count()
+    if added:
+        first = wh.read("product_history").where("valid_from is null")
+        known = wh.read("catalog_offers").unionByName(new)
+        # The history goes first: a run that stopped in between finds the same offers new again.
+        wh.replace("product_history", product_history(first, known))
+        wh.append("catalog_offers", new)
+    wh.drop_scratch(path)
+    return added
+
+
 def trailing_days(feed: DataFrame, as_of: str, days_back: int = 1) -> DataFrame:
     """Lines sold in ``[as_of - days_back days, as_of)``; none when days_back <= 0.
 
@@ -66,16 +90,53 @@ def stamp(df: DataFrame, column: str, at: str | None = None) -> DataFrame:
     return df.withColumn(column, value)
 
 
+def append_lines(wh: Warehouse, lines: DataFrame) -> int:
+    """Append lines to staging, and to the index that tells on which dates a product sold.
+
+    The index comes first: after a stop in between it names a date too many, never one too few.
+    """
+    wh.append("product_dates", lines.select("product_id", sale_date("timestamp").alias("sale_date"))
+              .where("product_id is not null").distinct())
+    return wh.append("raw_transactions", lines)
+
+
 def ingest_sales(wh: Warehouse, feed: DataFrame, as_of: str, days_back: int = 1,
-                 loaded_at: str | None = None) -> int:
+                 loaded_at: str | None = None, refuse_violations: bool = True) -> int:
     """Append the feed's lines of the trailing days to staging, unchanged.
 
-    Nothing is validated or deduplicated. Returns the number of lines loaded, 0 on a
-    day without sales.
+    Nothing is deduplicated. A batch with a text or an amount beyond the table's limits is refused, unless
+    ``refuse_violations`` is off. Returns the number of lines loaded, 0 on a day without sales.
     """
     batch = stamp(trailing_days(feed.select(*FEED_COLUMNS), as_of, days_back), "ingested_at",
                   loaded_at)
-    return wh.append("raw_transactions", batch)
+    if refuse_violations:
+        assert_no_violations(rule_violations("receipt_lines", batch))
+    return append_lines(wh, batch)
+
+
+def load_new_lines(wh: Warehouse, load: DataFrame) -> dict[str, int]:
+    """Append the lines of a load that aren't stored yet, each once; return the lines added and dropped.
+
+    Equal lines have equal sale dates, so only the load's own dates are read, and of those only a hash for
+    each line. Lines whose hash is stored are then compared in full.
+    """
+    total = load.count()
+    batch, path = wh.stage(dedupe_lines(load).withColumn("digest", F.xxhash64(*BUSINESS_COLUMNS)), "load")
+
+    def stored_on_dates_of(lines: DataFrame) -> DataFrame:
+        dates = [row[0] for row in lines.select(sale_date("timestamp")).distinct().collect()]
+        return wh.read_partitions("unique_lines", dates)
+
+    digests = stored_on_dates_of(batch).select("digest")
+    suspects, suspects_path = wh.stage(batch.join(digests, "digest", "left_semi"), "suspects")
+    new, old = suspects.alias("new"), stored_on_dates_of(suspects).alias("old")
+    equal = F.expr(" and ".join(f"new.{name} <=> old.{name}" for name in ["digest", *BUSINESS_COLUMNS]))
+    fresh = batch.join(digests, "digest", "left_anti").unionByName(new.join(old, equal, "left_anti"))
+    staged, fresh_path = wh.stage(fresh, "new-lines")
+    added = wh.append("unique_lines", staged)
+    for scratch in (path, suspects_path, fresh_path):
+        wh.drop_scratch(scratch)
+    return {"lines_added": added, "lines_dropped": total - added}
 
 
 def build_mart(wh: Warehouse, products: DataFrame | None = None) -> int:
@@ -93,13 +154,37 @@ def refresh_mart(wh: Warehouse, new_lines: DataFrame, products: DataFrame | None
     Returns the number of mart rows written.
     """
     products = products if products is not None else wh.read("dim_products")
-    # The touched sale dates are bounded by the calendar; as a literal list
-    # they prune staging to those date partitions at the scan.
-    touched = [r[0] for r in new_lines.select(sale_date("timestamp")).distinct().collect()]
+    return refresh_dates(wh, new_lines.select(sale_date("timestamp")), products)
+
+
+def refresh_dates(wh: Warehouse, dates: DataFrame, products: DataFrame) -> int:
+    """Rebuild the stored mart for the dates in the only column of ``dates``; return the rows written."""
+    # Sale dates are bounded by the calendar; as a literal list they prune
+    # staging to those date partitions at the scan.
+    touched = [row[0] for row in dates.distinct().collect()]
+    if not touched:
+        return 0
     mart = daily_sales(wh.read_partitions("raw_transactions", touched), products)
     return wh.replace_partitions("mart_daily_sales", mart)
 
 
+def correct_products(wh: Warehouse, offers: DataFrame) -> dict[str, int]:
+    """Apply catalog offers to the stored products and bring the stored mart up to date.
+
+    Only the dates on which a product with a new category or cost sold are rebuilt. The index of
+    :func:`append_lines` tells them without a look at the lines. The corrected products are stored last,
+    so a run that stopped before finds the same changes again.
+    """
+    stored = wh.read("dim_products")
+    corrected, path = wh.stage(corrected_products(stored, offers), "products")
+    changed = repriced_products(stored, corrected)
+    dates = wh.read("product_dates").join(changed, "product_id", "left_semi").select("sale_date")
+    counts = {"mart_rows": refresh_dates(wh, dates, corrected),
+              "products": wh.replace("dim_products", corrected)}
+    wh.drop_scratch(path)
+    return counts
+
+
 def forecast_stage(wh: Warehouse, as_of: str, created_at: str | None = None, horizon: int = 7,
                    volatility: float = 0.07, seed: int = 42,
                    basis: str = "mart_row") -> dict[str, int]:
@@ -144,7 +229,7 @@ def load_stamp(wh: Warehouse, as_of: str, loaded_at: str | None) -> str:
 
 
 def resume_ingest(wh: Warehouse, feed: DataFrame, as_of: str, days_back: int = 1,
-                  loaded_at: str | None = None) -> int:
+                  loaded_at: str | None = None, refuse_violations: bool = True) -> int:
     """Load the trailing days once, however often a stopped run is started again.
 
     An append shows all of its rows or none. So if lines of these sale dates carry the
@@ -157,7 +242,7 @@ def resume_ingest(wh: Warehouse, feed: DataFrame, as_of: str, days_back: int = 1
     if dates:
         loaded = (wh.read_partitions("raw_transactions", dates)
                   .where(F.col("ingested_at") == F.lit(stamp_at).cast("timestamp_ntz")).count())
-    return loaded or ingest_sales(wh, feed, as_of, days_back, stamp_at)
+    return loaded or ingest_sales(wh, feed, as_of, days_back, stamp_at, refuse_violations)
 
 
 def log_stage(wh: Warehouse, as_of: str, stage_name: str, rows: int,
@@ -174,7 +259,8 @@ MART_MODES = ("rebuild", "refresh")
 
 def run_daily(wh: Warehouse, feed: DataFrame, as_of: str, loaded_at: str | None = None,
               created_at: str | None = None, days_back: int = 1, products: DataFrame | None = None,
-              mart_mode: str = "rebuild", **forecast_options) -> dict[str, int]:
+              mart_mode: str = "rebuild", refuse_violations: bool = True,
+              **forecast_options) -> dict[str, int]:
     """One daily run: ingest yesterday, rebuild the mart, forecast and merge.
 
     Stages already recorded for ``as_of`` are skipped, so rerunning after a
@@ -193,7 +279,7 @@ def run_daily(wh: Warehouse, feed: DataFrame, as_of: str, loaded_at: str | None
     done = completed_stages(wh, as_of)
     counts: dict[str, int] = {}
     if "ingest" not in done:
-        counts["lines_loaded"] = resume_ingest(wh, feed, as_of, days_back, loaded_at)
+        counts["lines_loaded"] = resume_ingest(wh, feed, as_of, days_back, loaded_at, refuse_violations)
         log_stage(wh, as_of, "ingest", counts["lines_loaded"])
     if "mart" not in done:
         if mart_mode == "rebuild":

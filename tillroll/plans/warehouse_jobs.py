@@ -4,16 +4,20 @@ Every job creates its own uniquely named layers under
 :func:`tillroll.session.new_run_dir`, performs the writes the operation is
 about, and returns the stored table read back, so the result is what a
 reader of the warehouse would see.
+
+Some texts of the chain's feeds are longer than the tables declare. Jobs that have to load every row
+say so with ``refuse_violations=False``.
 """
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import marts, quality, refunds
+from tillroll.operators import catalog, marts, quality, refunds, supply
 from tillroll.operators.forecast import forecast_backfill as backfilled_forecasts
 from tillroll.operators.merge import insert_batches, upsert_forecast
 from tillroll.operators.trained_forecast import forecast_errors, trained_forecast as model_forecast
@@ -57,7 +61,7 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     stores, products = read_inputs(spark, data_dir, "store_dim", "product_dim")
     wh = Warehouse.fresh(spark, new_run_dir(spark, "dims"))
     for _ in range(2):
-        pipeline.load_dimensions(wh, stores, products)
+        pipeline.load_dimensions(wh, stores, products, refuse_violations=False)
     null = F.lit(None).cast("string")
     s = wh.read("dim_stores").select(
         F.lit("store").alias("dimension"), F.col("store_id").alias("id"),
@@ -77,7 +81,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load yesterday's lines into an empty staging table."""
     wh = fresh_warehouse(spark, "ingest")
-    pipeline.ingest_sales(wh, _feed(spark, data_dir), FEED_AS_OF, 1, "2025-12-31 02:00:00")
+    pipeline.ingest_sales(wh, _feed(spark, data_dir), FEED_AS_OF, 1, "2025-12-31 02:00:00",
+                          refuse_violations=False)
     return wh.read("raw_transactions")
 
 
@@ -85,8 +90,8 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A thirty-day backfill, then a rerun of the last day, both appended."""
     wh = fresh_warehouse(spark, "backfill")
     feed = _feed(spark, data_dir)
-    pipeline.ingest_sales(wh, feed, FEED_AS_OF, 30, "2025-12-31 02:00:00")
-    pipeline.ingest_sales(wh, feed, FEED_AS_OF, 1, "2025-12-31 03:00:00")
+    for days, stamp in [(30, "2025-12-31 02:00:00"), (1, "2025-12-31 03:00:00")]:
+        pipeline.ingest_sales(wh, feed, FEED_AS_OF, days, stamp, refuse_violations=False)
     return wh.read("raw_transactions")
 
 
@@ -121,7 +126,7 @@ def insert_missing_products(spark: SparkSession, data_dir: str) -> DataFrame:
     products, offers = read_inputs(spark, data_dir, "product_dim", "product_offers")
     wh = fresh_warehouse(spark, "offers")
     wh.replace("dim_products", products)
-    pipeline.insert_offers(wh, offers, FEED_AS_OF)
+    pipeline.insert_offers(wh, offers, FEED_AS_OF, refuse_violations=False)
     return wh.read("dim_products")
 
 
@@ -175,6 +180,55 @@ def landing_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("curated_daily_sales")
 
 
+def load_new_lines(spark: SparkSession, data_dir: str, loaded_before: str = "2025-12-01") -> DataFrame:
+    """Lines stored once each: those loaded before a date, then the rest as one load that arrives twice."""
+    lines = read_input(spark, data_dir, "receipt_lines")
+    wh = fresh_warehouse(spark, "new-lines")
+    later = F.coalesce(F.col("ingested_at") >= F.lit(loaded_before).cast("timestamp_ntz"), F.lit(False))
+    for load in (lines.where(~later), lines.where(later), lines.where(later)):
+        for name, rows in pipeline.load_new_lines(wh, load).items():
+            pipeline.log_stage(wh, FORECAST_AS_OF, name, rows)
+    return wh.read("unique_lines").drop("digest")
+
+
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated versions of every product, after loading all catalog offers twice."""
+    products, offers = read_inputs(spark, data_dir, "product_dim", "product_offers")
+    wh = fresh_warehouse(spark, "history")
+    wh.replace("product_history", catalog.product_history(products, offers.limit(0)))
+    for _ in range(2):
+        pipeline.record_offers(wh, offers)
+    return wh.read("product_history")
+
+
+def weekly_revenue_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges for the second half-year's weekly revenue; the table ``range_quality`` says how they did."""
+    lines, products = read_inputs(spark, data_dir, "receipt_lines", "product_dim")
+    wh = fresh_warehouse(spark, "weekly-ranges")
+    ranges, _ = wh.stage(supply.weekly_revenue_ranges(
+        marts.daily_sales(lines, products), "2025-01-06", "2025-07-07", "2025-12-22"), "ranges")
+    quality_of_ranges = supply.range_quality(ranges)
+    wh.create_table("range_quality", quality_of_ranges.schema)
+    wh.append("range_quality", quality_of_ranges)
+    return ranges
+
+
+def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load three tables by their declared rules, and report the rows that break each rule.
+
+    A table with any such row takes nothing of its batch.
+    """
+    names = {"receipt_lines": "raw_transactions", "product_dim": "dim_products", "store_dim": "dim_stores"}
+    tables = dict(zip(names, read_inputs(spark, data_dir, *names)))
+    wh = fresh_warehouse(spark, "contract")
+    report, _ = wh.stage(quality.check_contract(*tables.values()), "violations")
+    for name, rows in tables.items():
+        with contextlib.suppress(quality.ContractViolation):
+            quality.assert_no_violations(report.where(F.col("table_name") == name))
+            wh.append(names[name], rows)
+    return report
+
+
 def clean_delivered_lines(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str, str]:
     """Type delivered rows, store passing rows and quarantine the rest."""
     wh = fresh_warehouse(spark, "clean")

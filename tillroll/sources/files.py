@@ -22,3 +22,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def complete_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """The finished output folders ``<path>/<number>/<attempt>`` by number, one for each.
+
+    Spark marks an output as finished once all of its files are in place.
+    """
+    fs, pattern = _fs_path(spark, f"{path}/*/*/_SUCCESS")
+    found = fs.globStatus(pattern) or []
+    folders = sorted(status.getPath().getParent().toString() for status in found)
+    return {int(folder.split("/")[-2]): folder for folder in folders}

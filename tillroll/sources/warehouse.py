@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.schemas import (CURATED_DAILY_SALES, DIM_PRODUCTS, DIM_STORES, FACT_SALES_FORECAST,
-                              MART_DAILY_SALES, RAW_TRANSACTIONS)
+                              MART_DAILY_SALES, PRODUCT_DATES, PRODUCT_OFFERS, PRODUCT_VERSIONS,
+                              RAW_TRANSACTIONS, UNIQUE_LINES)
 
 RUN_LOG = T.StructType([
     T.StructField("as_of", T.DateType()), T.StructField("stage", T.StringType()),
@@ -41,7 +42,11 @@ def _ddl(schema: T.StructType) -> str:
 # table name -> (layer, schema, partition column)
 TABLES = {
     "raw_transactions": ("staging", RAW_TRANSACTIONS, "sale_date"),
+    "product_dates": ("staging", PRODUCT_DATES, None),
+    "unique_lines": ("staging", UNIQUE_LINES, "sale_date"),
     "dim_products": ("analytics", DIM_PRODUCTS, None),
+    "catalog_offers": ("analytics", PRODUCT_OFFERS, None),
+    "product_history": ("analytics", PRODUCT_VERSIONS, None),
     "dim_stores": ("analytics", DIM_STORES, None),
     "mart_daily_sales": ("analytics", MART_DAILY_SALES, "transaction_date"),
     "curated_daily_sales": ("analytics", CURATED_DAILY_SALES, "transaction_date"),
@@ -53,8 +58,8 @@ TABLES = {
 # when they are written and left out when it is read. Staging is stored by
 # calendar date of the sale, so recomputing some sale dates reads only theirs.
 DERIVED_PARTITIONS = {
-    "raw_transactions": (T.StructField("sale_date", T.DateType()),
-                         lambda: F.col("timestamp").cast("date")),
+    table: (T.StructField("sale_date", T.DateType()), lambda: F.col("timestamp").cast("date"))
+    for table in ("raw_transactions", "unique_lines")
 }
 
 
