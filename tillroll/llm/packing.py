@@ -11,7 +11,11 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import compress
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,44 +26,99 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.tables import read_table, slices, stored
 
-REMEMBERED = 1_000_000
+REMEMBERED = 250 << 20  # bytes of words and ids kept in a Python worker, about
+ENTRY = 200  # bytes that a remembered word takes beside its text and ids
 TOGETHER = 200
+MARKS = b".,!?;:"
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, task long, turn long")
 
 
+# How tokenizers that work on bytes write each byte as a character: printable ones as themselves,
+# the others as those from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_NAMES = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - PRINTABLE))}
+
+
+def as_bytes(text: str) -> str:
+    """A text with one character for each of its UTF-8 bytes."""
+    return text if text.isascii() and text.isalpha() else text.encode().decode("latin-1").translate(BYTE_NAMES)
+
+
 class WordIds(dict):
     """The token ids of words as little-endian bytes, remembered from one text to the next.
 
     The tokenizer never joins characters across white space, so a text's ids are
-    those of its words in a row. New words are tokenized many at a time, each followed by a
-    word of its own that marks its end.
+    those of its words in a row. If it ignores case, or cuts between a letter and a mark after it, words that
+    differ only in that are tokenized once. A word of small letters alone goes straight to the tokenizer's
+    model if the steps before that would leave it whole. Others are tokenized many at a time, each
+    followed by a word of its own that marks its end.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        mark = self.ids_of([b"\0"])[0]
-        self.mark = int(mark[0]) if len(mark) == 1 else -1
+        self.tokenizer, self.held = Tokenizer.from_str(tokenizer), 0
+        normal, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.ignores_case = normal is not None and normal.normalize_str("A") == "a"
+        self.marks = {mark for mark in (MARKS[i:i + 1] for i in range(len(MARKS)))
+                      if cut is not None and len(cut.pre_tokenize_str("a" + mark.decode())) == 2}
+        self.leaves_letters = (self.ignores_case and bool(self.marks)
+                               and [piece for piece, _ in cut.pre_tokenize_str("aé")] == [as_bytes("aé")])
+        end = self.ids_of([b"\0"])[0]
+        self.end = int(end[0]) if len(end) == 1 else -1
 
     def ids_of(self, texts: list[bytes]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast([text.decode() for text in texts],
                                                  add_special_tokens=False)
         return [np.array(ids.ids, "<u4") for ids in found]
 
+    def keep(self, words: list[bytes], ids: list[bytes]) -> None:
+        self.update(zip(words, ids))
+        self.held += sum(map(len, words)) + sum(map(len, ids)) + ENTRY * len(words)
+
+    def learn(self, words: list[bytes]) -> None:
+        """Tokenize different words and remember their ids."""
+        if self.leaves_letters:
+            model, texts = self.tokenizer.model, [word.decode() for word in words]
+            plain = [text.isalpha() and text.islower() and is_normalized("NFC", text) for text in texts]
+            self.keep(list(compress(words, plain)),
+                      [array("I", [token.id for token in model.tokenize(as_bytes(text))]).tobytes()
+                       for text in compress(texts, plain)])
+            words = [word for word, done in zip(words, plain) if not done]
+        for start in range(0, len(words), TOGETHER):
+            group = words[start:start + TOGETHER]
+            ids = self.ids_of([b" \0 ".join([*group, b""])])[0]
+            ends = (4 * np.flatnonzero(ids == self.end)).tolist()
+            if len(ends) == len(group):
+                data = ids.tobytes()
+                self.keep(group, [data[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends)])
+            else:  # a word holds the end itself, or the tokenizer has no single id for it
+                self.keep(group, [one.tobytes() for one in self.ids_of(group)])
+
+    def learn_parts(self, words: set[bytes]) -> None:
+        """Remember words, each of them from its stem and the mark at its end if it has one."""
+        marked = [word for word in words if word[-1:] in self.marks and word[-2:-1].isalpha()]
+        parts = {part for word in marked for part in (word[:-1], word[-1:])}
+        self.learn(list((words.difference(marked) | parts) - self.keys()))
+        self.keep(marked, [self[word[:-1]] + self[word[-1:]] for word in marked])
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        if len(self) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.clear()
-        split = [(text or "").encode().split() for text in texts]
-        new = list(set().union(*split) - self.keys())
-        groups = [new[i:i + TOGETHER] for i in range(0, len(new), TOGETHER)]
-        for group, ids in zip(groups, self.ids_of([b" \0 ".join([*group, b""]) for group in groups])):
-            ends = (4 * np.flatnonzero(ids == self.mark)).tolist()
-            if len(ends) == len(group):
-                data, starts = ids.tobytes(), [0, *(end + 4 for end in ends)]
-                self.update((word, data[start:end]) for word, start, end in zip(group, starts, ends))
-            else:  # a word holds the mark itself, or the tokenizer has no single id for it
-                self.update(zip(group, map(np.ndarray.tobytes, self.ids_of(group))))
-        return (b"".join(map(self.__getitem__, words)) for words in split)
+            self.held = 0
+        encoded = [(text or "").encode() for text in texts]
+        split = [(text.lower() if self.ignores_case else text).split() for text in encoded]
+        ids = [list(map(self.get, words)) for words in split]
+        new = {word for words, known in zip(split, ids) if None in known
+               for word, one in zip(words, known) if one is None}
+        self.learn_parts(new)
+        return (b"".join([one or self[word] for word, one in zip(words, known)] if None in known else known)
+                for words, known in zip(split, ids))
+
+
+@lru_cache(maxsize=1)
+def remembered_words(tokenizer: str) -> WordIds:
+    """The words that this Python worker has tokenized so far, in any of its tasks."""
+    return WordIds(tokenizer)
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -72,7 +131,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words, turns = WordIds(shared.value), np.zeros(capacity + 1, np.int64)
+        words, turns = remembered_words(shared.value), np.zeros(capacity + 1, np.int64)
         task = TaskContext.get().partitionId()
         for batch in slices(batches):
             of, rows = [], []
@@ -179,8 +238,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096,
             length = batch.column("length").to_numpy()
             number = batch.column("number").to_numpy()
             # Rows are sorted, so a piece's row is the last one that isn't beyond it.
-            row = np.searchsorted(rows[:, 0] * 2.0 ** 40 + rows[:, 1], length * 2.0 ** 40 + number,
-                                  "right") - 1
+            row = np.searchsorted((rows[:, 0] << 40) + rows[:, 1], (length << 40) + number, "right") - 1
             _, first, sequence, times, offset = rows[row].T
             ahead = number - first
             yield pa.RecordBatch.from_arrays(
