@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -39,6 +40,15 @@ def test_url_rules(spark):
         url_rules.judge_urls(pages, url_rules.rule_table(spark, [("net", "/en", "block")])).collect()
 
 
+def test_the_cost_of_a_url_follows_its_length(spark):
+    long = "http://" + "a." * 20_000 + "example.net/en" + "/b" * 50_000
+    pages = spark.createDataFrame([(1, long), (2, long.replace("/en", "/x"))], "page_id long, url string")
+    start = time.monotonic()
+    found = {r.page_id: r.rule for r in url_rules.judge_urls(pages, url_rules.rule_table(spark)).collect()}
+    assert found == {1: "example.net/en/", 2: "net/"}
+    assert time.monotonic() - start < 30
+
+
 def vectors(spark):
     """Random directions, near and exact copies of some, and vectors that take no part."""
     rng = np.random.default_rng(3)
@@ -125,3 +135,28 @@ def test_close_vectors_find_loose_links(spark):
     found = {r.vec_id: r.n_links for r in close_vectors.close_vectors(table).collect()}
     assert all(found[i] <= links[i] for i in found)
     assert sum(found.values()) >= 0.9 * links.sum() > 1500
+
+
+def test_search_ignores_vectors_without_an_id_and_takes_an_empty_table(spark):
+    rows = spark.createDataFrame([(0, [1.0]), (None, [9.0]), (3, [2.0])], "vec_id long, embedding array<double>")
+    assert [tuple(r) for r in top_k.top_matches(rows, F.lit(True)).orderBy("query_id").collect()] == [
+        (0, 1, 3, 2 * 256 ** 2), (3, 1, 0, 2 * 256 ** 2)]
+    assert top_k.top_matches(rows.limit(0), F.lit(True)).count() == 0
+
+
+def test_blocks_that_cannot_reach_a_query_are_skipped(monkeypatch):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(8, 32))
+    vectors = np.floor(256 * (centres[rng.integers(8, size=2048)] + rng.normal(size=(2048, 32)) * 0.05))
+    ids, scored, score = np.arange(2048), [], top_k.score_block
+    monkeypatch.setattr(top_k, "score_block", lambda queries, block: (
+        scored.append(len(queries)), score(queries, block))[1])
+    best, found = top_k.search_shelf(ids, vectors, ids[::50], vectors[::50], 5)
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(len(scores)), ids[::50]] = -np.inf
+    assert (best == -np.sort(-scores, axis=1)[:, :5]).all()
+    assert sum(scored) < 0.5 * len(scores) * 2048 / top_k.BLOCK
+    # A query that did better elsewhere has no use for these blocks.
+    scored.clear()
+    top_k.search_shelf(ids, vectors, ids[::50], vectors[::50], 5, np.full(len(scores), 1e12))
+    assert not scored

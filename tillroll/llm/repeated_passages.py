@@ -34,14 +34,14 @@ def mixed(a: np.ndarray, b) -> np.ndarray:
 
 
 class Words:
-    """The words of a batch of texts in one row: their hashes and each one's text number."""
+    """The words of a batch of texts in one row: two independent hashes and each one's text number."""
 
     def __init__(self, texts: pa.Array):
         split = [(text.as_py() or "").encode().split() for text in texts]
         self.lengths = np.array([len(words) for words in split], np.int64)
         self.text = np.repeat(np.arange(len(split)), self.lengths)
-        self.hashes = np.fromiter((xxhash.xxh3_64_intdigest(word) for words in split for word in words),
-                                  np.uint64, len(self.text))
+        digests = b"".join([xxhash.xxh3_128_digest(word) for words in split for word in words])
+        self.hashes, self.others = np.frombuffer(digests, ">u8").reshape(-1, 2).astype(np.uint64).T.copy()
         self.begins = np.cumsum(self.lengths) - self.lengths
 
     def window_starts(self, size: int) -> np.ndarray:
@@ -49,12 +49,12 @@ class Words:
         left = (self.begins + self.lengths)[self.text] - np.arange(len(self.text))
         return left >= size
 
-    def window_names(self, size: int, base: int) -> np.ndarray:
-        """A hash of the window that begins at each word, from running sums."""
+    def window_names(self, hashes: np.ndarray, size: int, base: int) -> np.ndarray:
+        """A hash of the window that begins at each word, from running sums of its words' hashes."""
         count = len(self.text)
         up = np.cumprod(np.full(count, base, np.uint64))
         down = np.cumprod(np.full(count, pow(base, -1, 1 << 64), np.uint64))
-        sums = np.append(np.uint64(0), np.cumsum(mixed(self.hashes, np.uint64(base)) * up))
+        sums = np.append(np.uint64(0), np.cumsum(mixed(hashes, np.uint64(base)) * up))
         ends = np.minimum(np.arange(count) + size, count)
         return mixed((sums[ends] - sums[:-1]) * down, np.uint64(size))
 
@@ -112,7 +112,7 @@ class Passages:
         self.name, self.low, self.high = name[inner], low[inner], high[inner]
         # A window without any symbol of its own is named itself. Equal windows agree on that.
         self.bare = np.flatnonzero(self.valid & ~self.around(np.ones(len(self.name), bool)))
-        self.names = self.words.window_names(window, 0x2545F4914F6CDD1D)
+        self.names = self.words.window_names(self.words.hashes, window, 0x2545F4914F6CDD1D)
         self.bare_names = self.names[self.bare]
 
     def around(self, chosen: np.ndarray) -> np.ndarray:
@@ -160,9 +160,9 @@ def shared_marks(docs: DataFrame, window: int) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """For each document, the ``starts`` of its windows that a document with a smaller id has too.
+    """For each document and ``text_key``, the ``starts`` of its windows that a document with a smaller id has too.
 
-    Windows are compared by 128-bit names. Of equal windows in one batch of texts, only those
+    Windows are compared by two 64-bit names, made from independent hashes of their words. Of equal windows in one batch of texts, only those
     in the batch's first document still have to meet the others, so that a passage
     that very many documents share doesn't gather in one place.
     """
@@ -173,7 +173,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             found = Passages(batch.column("text"), window)
             at = found.suspects(marks.value)
             name = found.names[at]
-            other = found.words.window_names(window, 0x5851F42D4C957F2D)[at]
+            other = found.words.window_names(found.words.others, window, 0x5851F42D4C957F2D)[at]
             text = found.words.text[at]
             ids = pc.rank(batch.column("doc_id"), tiebreaker="dense").to_numpy()
             order = np.lexsort((ids[text], other, name))
@@ -185,16 +185,16 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             name = np.where(sure, mixed(name, at.astype(np.uint64)), name)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(name.view(np.int64)), pa.array(other.view(np.int64)),
-                 batch.column("doc_id").take(pa.array(text)), pa.array((at - found.words.begins[text])
+                 batch.column("doc_id").take(pa.array(text)), batch.column("text_key").take(pa.array(text)), pa.array((at - found.words.begins[text])
                                                                       .astype(np.int32)),
-                 pa.array(sure)], ["name", "other", "doc_id", "start", "sure"])
+                 pa.array(sure)], ["name", "other", "doc_id", "text_key", "start", "sure"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     windows = docs.mapInArrow(
-        compare, f"name long, other long, doc_id {id_type}, start int, sure boolean")
+        compare, f"name long, other long, doc_id {id_type}, text_key long, start int, sure boolean")
     first = F.min("doc_id").over(Window.partitionBy("name", "other"))
     return (windows.withColumn("first", first).where("sure or first < doc_id")
-            .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
+            .groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts")))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -204,9 +204,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     with a smaller ``doc_id``, judged on the texts as they came. Words are cut at ASCII
     white space and joined by one space. Null and empty texts have no words. A document
     without an id loses nothing and takes nothing from others. Rows that repeat an id
-    are taken as copies of one document.
+    are parts of one document, which take nothing from each other.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     found = stored(repeated_windows(docs.where("doc_id is not null"), window), "repeats")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +226,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                  pa.array(texts, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(found, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+    return docs.join(found, ["doc_id", "text_key"], "left").select("doc_id", "text", "starts").mapInArrow(
         keep, f"doc_id {id_type}, n_words long, n_removed long, kept string")
 
 

@@ -48,7 +48,8 @@ RULES = BASE_RULES + (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("code_host", r"gh[opsu]_[A-Za-z0-9]+", 24),
     Rule("chat", r"xox[abpr]-[A-Za-z0-9-]+", 16),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    # Only where a token can begin: in a long unbroken run, every eyJ would search on to its end.
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 )
 
 

@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, one block of vectors at a time.
 
-The indexed vectors lie in blocks, ranges of their ids. A block knows the largest
-and smallest value of each component, which bound the score that any of its vectors can
-reach for a query. A query visits the blocks in the order of their bounds and stops
-when the next bound falls below the k-th score that it has.
+The indexed vectors lie in blocks of similar ones. A block knows the largest and smallest value
+of each component, and how far its vectors lie from their mean. Both bound the score that any of its
+vectors can reach for a query. A query visits the blocks in the order of their bounds and stops
+when the next bound falls below the k-th score that it has, from these blocks or from earlier ones.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ SCALE = 256
 BLOCK = 256
 SHELF = 2048
 QUERIES = 1024
+PIVOTS = 64
+BUNDLES_REMEMBERED = 64
 PACKED = "width int, ids binary, vectors binary"
 
 
@@ -56,26 +58,42 @@ def packed(vectors: DataFrame, rows: int) -> DataFrame:
     return vectors.mapInArrow(pack, PACKED)
 
 
+def block_bounds(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """For each query and block of vectors, a score that none of the block's vectors exceeds."""
+    blocks = [vectors[start:start + BLOCK] for start in range(0, len(vectors), BLOCK)]
+    most, least, mean = (np.stack([f(block, axis=0) for block in blocks]) for f in (np.max, np.min, np.mean))
+    by_component = np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ least.T
+    reach = np.array([np.linalg.norm(block - middle, axis=1).max() for block, middle in zip(blocks, mean)])
+    by_distance = queries @ mean.T + np.linalg.norm(queries, axis=1)[:, None] * reach
+    # Scores are whole numbers; one more makes up for rounding.
+    return np.minimum(by_component, by_distance * (1 + 1e-9) + 1)
+
+
+def score_block(queries: np.ndarray, block: np.ndarray) -> np.ndarray:
+    return queries @ block.T
+
+
 def search_shelf(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                 k: int) -> tuple[np.ndarray, np.ndarray]:
+                 k: int, reached: np.ndarray | float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
     """The k best (scores, ids) of each query in these vectors; missing ones score -inf.
 
-    Equal scores go to the smaller id. A vector with the query's own id doesn't count.
+    Equal scores go to the smaller id. A vector with the query's own id doesn't count. Blocks that
+    can't reach a query's k-th best score so far, or the one that it has ``reached`` elsewhere, are skipped.
     """
-    starts = range(0, len(ids), BLOCK)
-    most = np.stack([vectors[s:s + BLOCK].max(axis=0) for s in starts])
-    least = np.stack([vectors[s:s + BLOCK].min(axis=0) for s in starts])
-    bounds = np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ least.T
+    nearest = np.argmax(vectors @ vectors[:: len(vectors) // PIVOTS + 1].T, axis=1)
+    similar = np.argsort(nearest, kind="stable")
+    ids, vectors = ids[similar], vectors[similar]
+    bounds = block_bounds(vectors, queries)
     order = np.argsort(-bounds, axis=1)
     best = np.full((len(queries), k), -np.inf)
     best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
-    for turn in range(len(starts)):
+    for turn in range(bounds.shape[1]):
         visits = order[:, turn]
-        open_ = bounds[np.arange(len(queries)), visits] >= best[:, -1]
+        open_ = bounds[np.arange(len(queries)), visits] >= np.maximum(best[:, -1], reached)
         for block in np.unique(visits[open_]):
             asking = np.flatnonzero(open_ & (visits == block))
             rows = slice(block * BLOCK, (block + 1) * BLOCK)
-            scores = queries[asking] @ vectors[rows].T
+            scores = score_block(queries[asking], vectors[rows])
             scores[query_ids[asking][:, None] == ids[rows]] = -np.inf
             scores = np.hstack([best[asking], scores])
             named = np.hstack([best_ids[asking], np.tile(ids[rows], (len(asking), 1))])
@@ -91,7 +109,7 @@ def top_matches(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``embedding``; the rows where ``is_query`` holds are the
     queries. Each component counts as floor(256 * x). The result has ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``. Null vectors and those that hold nulls or
-    non-finite numbers take no part. A query meets only vectors with as many components
+    non-finite numbers take no part, nor do rows with a null id. A query meets only vectors with as many components
     as its own. Of rows that repeat an id, the smallest vector counts. Scores are exact up to
     2**53.
 
@@ -99,7 +117,7 @@ def top_matches(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     spread evenly however many there are of either.
     """
     spark = vectors.sparkSession
-    clean = (vectors.where(usable("embedding")).groupBy("vec_id")
+    clean = (vectors.where(usable("embedding")).where("vec_id is not null").groupBy("vec_id")
              .agg(F.min("embedding").alias("embedding")))
     clean = stored(clean.repartitionByRange("vec_id").sortWithinPartitions("vec_id"), "vectors")
     lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -111,13 +129,19 @@ def top_matches(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     met = shelves.join(bundles, F.expr("lane = query_lane and width = query_width"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached: dict[bytes, np.ndarray] = {}  # by bundle: each query's k-th best score in one of the shelves
         for batch in batches:
             for row in range(batch.num_rows):
                 width, ids, data, query_ids, queries = (column[row].as_py() for column in batch.columns)
+                bundle = query_ids
                 ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
+                before = reached.pop(bundle, np.full(len(query_ids), -np.inf))
                 scores, found = search_shelf(ids, np.frombuffer(data).reshape(len(ids), width),
                                              query_ids, np.frombuffer(queries)
-                                             .reshape(len(query_ids), width), k)
+                                             .reshape(len(query_ids), width), k, before)
+                reached[bundle] = np.maximum(before, scores[:, -1])
+                if len(reached) > BUNDLES_REMEMBERED:
+                    del reached[next(iter(reached))]
                 real = np.isfinite(scores)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(query_ids, real.sum(axis=1))), pa.array(found[real]),

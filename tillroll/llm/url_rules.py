@@ -34,18 +34,18 @@ def path_of(url):
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def host_suffixes(host):
-    """The host and every domain above it: ``a.b.c``, ``b.c``, ``c``."""
-    parts = F.split(host, r"\.")
-    return F.transform(F.sequence(F.lit(1), F.size(parts)),
-                       lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
+def host_suffixes(host, deepest):
+    """The host and the domains above it, up to so many parts long: ``c``, ``b.c``, ``a.b.c``."""
+    parts = F.size(F.split(host, r"\."))
+    return F.transform(F.sequence(F.lit(1), F.least(parts, deepest)),
+                       lambda i: F.call_function("substring_index", host, F.lit("."), -i))
 
 
-def path_folders(path):
-    """Every folder that the path lies in: ``/``, ``/a/``, ``/a/b/``; none for an empty path."""
-    parts = F.split(path, "/")
-    ends = F.filter(F.sequence(F.lit(0), F.size(parts)), lambda i: (i > 0) & (i < F.size(parts)))
-    return F.transform(ends, lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/")))
+def path_folders(path, deepest):
+    """The folders that the path lies in, up to so many levels: ``/``, ``/a/``, ``/a/b/``; none for an empty path."""
+    levels = F.size(F.split(path, "/")) - 1
+    return F.transform(F.filter(F.sequence(F.lit(0), F.least(levels, deepest)), lambda i: i > 0),
+                       lambda i: F.concat(F.call_function("substring_index", path, F.lit("/"), i), F.lit("/")))
 
 
 def rule_table(spark, rules=RULES) -> DataFrame:
@@ -66,8 +66,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     pages = pages.select("page_id", "url")
     urls = pages.where("url is not null").select("url").distinct()
     host, path = host_of(F.col("url")), path_of(F.col("url"))
-    named = urls.select("url", F.explode(host_suffixes(host)).alias("suffix"),
-                        path_folders(path).alias("folders"))
+    # No expression longer than the longest rule can match, however long a URL is.
+    parts, levels = rules.agg(F.max(F.size(F.split("host", r"\."))), F.max(F.size(F.split("path", "/")) - 1)).first()
+    split = urls.select("url", host.alias("host"), path.alias("path"))
+    named = split.select("url", F.explode(host_suffixes(F.col("host"), F.lit(parts or 0))).alias("suffix"),
+                         path_folders(F.col("path"), F.lit(levels or 0)).alias("folders"))
     named = named.select("url", "suffix", F.explode("folders").alias("folder"))
     named = named.select("url", F.sha2(F.concat("suffix", "folder"), 256).alias("digest"))
     named = named.withColumn("head", F.substring("digest", 1, DIGITS)).alias("u")
