@@ -141,3 +141,10 @@ def test_trained_forecast_beats_the_mean_and_ignores_later_sales(spark, data_roo
     change = F.max(F.abs(F.col("k.predicted_revenue") - F.col("f.predicted_revenue")))
     same = known.alias("k").join(forecast.alias("f"), ["forecast_date", "store_id", "product_category"])
     assert same.count() == forecast.count() and same.agg(change).first()[0] < 1e-6
+
+
+def test_nothing_is_forecast_without_history(spark):
+    from tillroll.operators.trained_forecast import trained_forecast
+    from tillroll.schemas import MART_DAILY_SALES
+
+    assert trained_forecast(spark.createDataFrame([], MART_DAILY_SALES), "2025-12-24").count() == 0

@@ -49,14 +49,17 @@ def trained_forecast(mart: DataFrame, run_date: str, horizon: int = 7) -> DataFr
     """Revenue per series for the ``horizon`` days after ``run_date``, with the plain mean beside it.
 
     Only days before ``run_date`` are learnt from. ``baseline`` is the series' mean revenue per
-    trading day. Predictions are never negative.
+    trading day. Predictions are never negative. Without enough history to learn from there are none.
     """
     run = F.to_date(F.lit(run_date))
     history = mart.where(F.col("transaction_date") < run)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         daily_features(history, run_date, horizon))
-    model = LinearRegression(labelCol="revenue", regParam=0.01).fit(
-        rows.where((F.col("day") < run) & (F.col("known_days") >= WARM_UP_DAYS)))
+    lessons = rows.where((F.col("day") < run) & (F.col("known_days") >= WARM_UP_DAYS))
+    if lessons.isEmpty():
+        return mart.sparkSession.createDataFrame([], "forecast_date date, store_id string, product_category string, "
+                                                     "predicted_revenue double, baseline double")
+    model = LinearRegression(labelCol="revenue", regParam=0.01).fit(lessons)
     baseline = base_trend(history).select(*SERIES, F.col("baseline_day").alias("baseline"))
     return (model.transform(rows.where(F.col("day") > run)).join(baseline, SERIES)
             .select(F.col("day").alias("forecast_date"), *SERIES,
