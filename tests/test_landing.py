@@ -9,8 +9,12 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from tillroll.schemas import LINE_DROPS
-from tillroll.streaming.landing import first_deliveries, read_landed, start_landing
+from tillroll.session import new_run_dir
+from tillroll.streaming import landing
+from tillroll.streaming.landing import land_batch, read_landed, start_landing
 
 
 def _rows(file, at, n, start=1):
@@ -18,14 +22,31 @@ def _rows(file, at, n, start=1):
              "1.00", "card") for i in range(start, start + n)]
 
 
-def test_first_deliveries_skips_redelivery_and_landed_rows(spark):
+def stop():
+    raise RuntimeError("stopped")
+
+
+def test_a_batch_adds_first_deliveries_and_skips_landed_rows(spark, monkeypatch):
     t1, t2 = dt.datetime(2025, 12, 31, 1), dt.datetime(2025, 12, 31, 5)
     batch = spark.createDataFrame(_rows("a.csv", t1, 3) + _rows("a.csv", t2, 3)
                                   + _rows("b.csv", t2, 2), LINE_DROPS)
     landed = spark.createDataFrame(_rows("b.csv", t2, 1), LINE_DROPS)
-    got = sorted((r.drop_file, r.arrived_at, r.row_no)
-                 for r in first_deliveries(batch, landed).collect())
-    assert got == [("a.csv", t1, 1), ("a.csv", t1, 2), ("a.csv", t1, 3), ("b.csv", t2, 2)]
+    path = f"{new_run_dir(spark, 'landing')}/landed"
+
+    def stored() -> list:
+        return sorted((r.drop_file, r.arrived_at, r.row_no) for r in read_landed(spark, path).collect())
+
+    land_batch(landed, path)
+    assert stored() == [("b.csv", t2, 1)]
+    append = landing._append
+    with monkeypatch.context() as patch:  # the ledger is written, the rows are not
+        patch.setattr(landing, "_append", lambda df, to: append(df, to) if to.endswith("-ledger") else stop())
+        with pytest.raises(RuntimeError):
+            land_batch(batch, path)
+    assert stored() == [("b.csv", t2, 1)]
+    for _ in range(2):
+        land_batch(batch, path)
+        assert stored() == [("a.csv", t1, 1), ("a.csv", t1, 2), ("a.csv", t1, 3), ("b.csv", t2, 1), ("b.csv", t2, 2)]
 
 
 def test_stream_lands_each_file_once_across_restarts(spark):

@@ -15,6 +15,7 @@ most one row per calendar day of the series.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +46,13 @@ def trend_sums(mart: DataFrame) -> DataFrame:
         F.sum("_rev").alias("revenue_sum"))
 
 
+def added_sums(*parts: DataFrame) -> DataFrame:
+    """The :func:`trend_sums` of a mart from those of parts that share no date."""
+    together = reduce(DataFrame.unionByName, parts)
+    return together.groupBy(*SERIES).agg(
+        *[F.sum(name).alias(name) for name in ("mart_rows", "revenue_rows", "trading_days", "revenue_sum")])
+
+
 def _mean(total, count):
     """total / count in double precision; NULL when the count is 0."""
     return F.when(count > 0, total.cast("double") / count)
@@ -82,16 +90,17 @@ def forecast_horizon(mart: DataFrame, as_of: str, horizon: int = 7) -> DataFrame
 
 def forecast_revenue(mart: DataFrame, as_of: str, horizon: int = 7, volatility: float = 0.07,
                      seed: int = 42, basis: str = "mart_row",
-                     created_at: str | None = None) -> DataFrame:
+                     created_at: str | None = None, sums: DataFrame | None = None) -> DataFrame:
     """Predicted revenue per series for the ``horizon`` days after ``as_of``.
 
     ``predicted_revenue`` (decimal(18,2)) is the baseline times a factor in
     ``[1 - volatility, 1 + volatility]`` rounded half away from zero to cents,
     computed exactly; NULL when the baseline is NULL. ``created_at`` is the
-    given stamp, or the local time of the run.
+    given stamp, or the local time of the run. ``sums`` stands for the mart's
+    :func:`trend_sums` where they are known already.
     """
     v = int(round(volatility * MILLION))
-    t = expand_horizon(trend_sums(mart), as_of, horizon)
+    t = expand_horizon(trend_sums(mart) if sums is None else sums, as_of, horizon)
     factor = volatility_factor([F.col("store_id"), F.col("product_category"),
                                 F.col("day_offset")], v, seed, as_of)
     stamp = F.lit(created_at).cast("timestamp_ntz") if created_at else F.localtimestamp()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sale_date
 from tillroll.operators.catalog import corrected_products, product_history, repriced_products
-from tillroll.operators.forecast import forecast_revenue
+from tillroll.operators.forecast import added_sums, forecast_revenue, trend_sums
 from tillroll.operators.marts import curated_daily_sales, daily_sales
 from tillroll.operators.merge import insert_missing, missing_rows, upsert_forecast
 from tillroll.operators.quality import assert_no_violations, dedupe_lines, rule_violations
@@ -142,9 +142,37 @@ def load_new_lines(wh: Warehouse, load: DataFrame) -> dict[str, int]:
 def build_mart(wh: Warehouse, products: DataFrame | None = None) -> int:
     """Rebuild the stored mart from staging, replacing all of its rows."""
     products = products if products is not None else wh.read("dim_products")
+    unsettle(wh)
     return wh.replace("mart_daily_sales", daily_sales(wh.read("raw_transactions"), products))
 
 
+def settled_date(wh: Warehouse) -> dt.date | None:
+    """The last date that the stored sums of each series cover, if there are any."""
+    return wh.read("series_sums").agg(F.max("settled")).first()[0]
+
+
+def settle(wh: Warehouse, through: dt.date) -> None:
+    """Store what each series sold up to a date."""
+    sums = trend_sums(wh.read("mart_daily_sales").where(F.col("transaction_date") <= F.lit(through)))
+    wh.replace("series_sums", sums.withColumn("settled", F.lit(through)))
+
+
+def unsettle(wh: Warehouse, touched: list[dt.date | None] | None = None) -> None:
+    """Forget the stored sums before the mart changes on a date that they cover, by default on all dates."""
+    settled = settled_date(wh)
+    if settled and (touched is None or any(day and day <= settled for day in touched)):
+        wh.replace("series_sums", wh.read("series_sums").limit(0))
+
+
+def current_sums(wh: Warehouse) -> DataFrame:
+    """The mart's sums for each series, from the stored ones and the dates after them."""
+    mart, settled = wh.read("mart_daily_sales"), settled_date(wh)
+    if settled is None:
+        return trend_sums(mart)
+    day = F.col("transaction_date")
+    return added_sums(wh.read("series_sums").drop("settled"), trend_sums(mart.where((day > F.lit(settled)) | day.isNull())))
+
+
 def refresh_mart(wh: Warehouse, new_lines: DataFrame, products: DataFrame | None = None) -> int:
     """Rewrite only the mart dates that ``new_lines`` touch.
 
@@ -164,6 +192,7 @@ def refresh_dates(wh: Warehouse, dates: DataFrame, products: DataFrame) -> int:
     touched = [row[0] for row in dates.distinct().collect()]
     if not touched:
         return 0
+    unsettle(wh, touched)
     mart = daily_sales(wh.read_partitions("raw_transactions", touched), products)
     return wh.replace_partitions("mart_daily_sales", mart)
 
@@ -190,7 +219,7 @@ def forecast_stage(wh: Warehouse, as_of: str, created_at: str | None = None, hor
                    basis: str = "mart_row") -> dict[str, int]:
     """Forecast from the stored mart and merge into the stored forecast."""
     f = forecast_revenue(wh.read("mart_daily_sales"), as_of, horizon, volatility, seed, basis,
-                         created_at)
+                         created_at, current_sums(wh))
     return upsert_forecast(wh, f)
 
 
@@ -198,12 +227,19 @@ def publish_landed(wh: Warehouse, drops: DataFrame, products: DataFrame, stores:
     """Take delivered rows to the curated mart.
 
     Each file's first delivery is cleaned and appended once; failing rows go to the
-    quarantine beside it with their reason. The mart is then rebuilt from all that has landed.
+    quarantine beside it with their reason. The mart is then rebuilt from all that has landed, unless
+    the run log says that it was built from as many lines and the same products and stores.
     """
     clean = f"{wh.root}/landed/clean"
     clean_batch(drops, clean, f"{wh.root}/landed/quarantine")
     lines = read_landed(wh.spark, clean, CLEAN).withColumnRenamed("arrived_at", "ingested_at")
-    wh.replace("curated_daily_sales", curated_daily_sales(lines, products, stores))
+    hashes = [df.agg(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()[0] for df in (products, stores)]
+    source = f"curated from {lines.count()} lines, products {hashes[0]}, stores {hashes[1]}"
+    last = (wh.read("run_log").where(F.col("stage").startswith("curated from "))
+            .agg(F.max_by("stage", "finished_at")).first()[0])
+    if source != last:
+        rows = wh.replace("curated_daily_sales", curated_daily_sales(lines, products, stores))
+        log_stage(wh, str(dt.date.today()), source, rows)
 
 
 # ---------------------------------------------------------------- run log
@@ -255,6 +291,10 @@ def log_stage(wh: Warehouse, as_of: str, stage_name: str, rows: int,
 
 
 MART_MODES = ("rebuild", "refresh")
+# Lines come up to some weeks late. Sums are stored for dates this many days before a run, and
+# anew once the run is this many days further on.
+LATE_DAYS = 60
+SETTLE_EVERY = 30
 
 
 def run_daily(wh: Warehouse, feed: DataFrame, as_of: str, loaded_at: str | None = None,
@@ -287,6 +327,9 @@ def run_daily(wh: Warehouse, feed: DataFrame, as_of: str, loaded_at: str | None
         else:
             batch = trailing_days(feed.select(*FEED_COLUMNS), as_of, days_back)
             counts["mart_rows"] = refresh_mart(wh, batch, products)
+            settled, late = settled_date(wh), dt.date.fromisoformat(as_of) - dt.timedelta(days=LATE_DAYS)
+            if settled is None or settled <= late - dt.timedelta(days=SETTLE_EVERY):
+                settle(wh, late)
         log_stage(wh, as_of, "mart", counts["mart_rows"])
     if "forecast" not in done:
         merged = forecast_stage(wh, as_of, created_at, **forecast_options)

@@ -99,6 +99,11 @@ FACT_SALES_FORECAST = _struct(
 )
 FORECAST_KEYS = ["forecast_date", "store_id", "product_category"]
 
+# What each series sold up to a settled date, so that a forecast reads only the days after it.
+SERIES_SUMS = _struct(
+    ("settled", T.DateType()), ("store_id", STRING), ("product_category", STRING), ("mart_rows", T.LongType()),
+    ("revenue_rows", T.LongType()), ("trading_days", T.LongType()), ("revenue_sum", T.DecimalType(38, 2)))
+
 # Declared string length limits (characters) and primary keys per table.
 LENGTH_LIMITS = {
     "receipt_lines": {"transaction_id": 50, "store_id": 20, "product_id": 20,

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from tillroll.schemas import (CURATED_DAILY_SALES, DIM_PRODUCTS, DIM_STORES, FACT_SALES_FORECAST,
                               MART_DAILY_SALES, PRODUCT_DATES, PRODUCT_OFFERS, PRODUCT_VERSIONS,
-                              RAW_TRANSACTIONS, UNIQUE_LINES)
+                              RAW_TRANSACTIONS, SERIES_SUMS, UNIQUE_LINES)
 
 RUN_LOG = T.StructType([
     T.StructField("as_of", T.DateType()), T.StructField("stage", T.StringType()),
@@ -51,6 +51,7 @@ TABLES = {
     "mart_daily_sales": ("analytics", MART_DAILY_SALES, "transaction_date"),
     "curated_daily_sales": ("analytics", CURATED_DAILY_SALES, "transaction_date"),
     "fact_sales_forecast": ("analytics", FACT_SALES_FORECAST, "forecast_date"),
+    "series_sums": ("analytics", SERIES_SUMS, None),
     "run_log": ("analytics", RUN_LOG, None),
 }
 

@@ -2,29 +2,32 @@
 
 A delivery is the set of rows sharing ``drop_file`` and ``arrived_at``; a
 file can be delivered again later under the same name. Only each file's
-first delivery lands. Every micro-batch is merged against what has already
-landed, by key, so a micro-batch replayed after a crash adds nothing twice
-and a restart from the checkpoint neither loses nor repeats rows.
-
-Landed rows are stored by the sale date in their file's name. A micro-batch
-collects only its own dates and reads the landed keys of those dates alone,
-so its cost follows the files of the days that it delivers, not all history.
-The work is then two joins restricted to the batch's own file names: the
-landed rows of those files (a semi join) and an anti join on
-``(drop_file, row_no)``. The batch itself is scanned once and kept meanwhile.
+first delivery lands.
+
+A ledger has one row for each landed delivery. A micro-batch looks its files up there, among those
+of the sale dates that it delivers, so the check costs as much as there are files, not rows. The ledger
+is written before the rows. A delivery that is already in it comes again in full, in part or after a
+crash in between; only then are its landed rows read, and the missing ones added.
+
+Landed rows and ledger are stored by the sale date in the file's name. The batch itself is scanned once
+and kept meanwhile.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.quality import clean_typed, rejected_typed, typed_drops
 from tillroll.schemas import CLEAN, LINE_DROPS, QUARANTINE
+from tillroll.session import scratch_root
 from tillroll.sources.files import read_or_empty
 
 DELIVERY_KEYS = ["drop_file", "arrived_at", "row_no"]
+LEDGER = T.StructType([field for field in LINE_DROPS if field.name in DELIVERY_KEYS[:2]])
 UNDATED_SHELVES = 256
 SHELF = "shelf"
 
@@ -63,22 +66,32 @@ def _append(df: DataFrame, path: str) -> None:
      .write.partitionBy(SHELF).mode("append").parquet(path))
 
 
-def first_deliveries(batch: DataFrame, landed_keys: DataFrame) -> DataFrame:
-    """Rows of ``batch`` from each file's first delivery that have not landed.
+def landing_deliveries(batch: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The delivery of each of the batch's files that counts, and whether the ledger has it (``known``)."""
+    known = ledger.groupBy("drop_file").agg(F.min("arrived_at").alias("_known_at"))
+    first = batch.groupBy("drop_file").agg(F.min("arrived_at").alias("_first"))
+    return first.join(known, "drop_file", "left").select(
+        "drop_file", F.coalesce("_known_at", "_first").alias("arrived_at"), F.col("_known_at").isNotNull().alias("known"))
 
-    ``landed_keys`` holds ``drop_file, arrived_at, row_no`` of rows landed
-    before. A file's first delivery is its least ``arrived_at`` over landed
-    and incoming rows together.
+
+def unlanded_rows(batch: DataFrame, ledger: str, *landed: tuple[str, T.StructType]) -> DataFrame:
+    """Rows of ``batch`` from each file's first delivery that are in none of the ``landed`` folders.
+
+    New deliveries are entered in the ``ledger`` folder.
     """
-    files = batch.select("drop_file").distinct()
-    prior = landed_keys.select(*DELIVERY_KEYS).join(files, "drop_file", "left_semi")
-    first = (prior.select("drop_file", "arrived_at")
-             .unionByName(batch.select("drop_file", "arrived_at"))
-             .groupBy("drop_file").agg(F.min("arrived_at").alias("_first"))
-             .withColumnRenamed("drop_file", "_file"))
-    in_first = batch.join(first, (F.col("drop_file") == F.col("_file"))
-                          & (F.col("arrived_at") == F.col("_first")), "left_semi")
-    return in_first.join(prior.select("drop_file", "row_no"), ["drop_file", "row_no"], "left_anti")
+    spark, shelves = batch.sparkSession, _shelves(batch)
+    entered = read_or_empty(spark, ledger, _with_shelf(LEDGER)).where(F.col(SHELF).isin(shelves))
+    scratch_root(spark)  # names the checkpoint folder where none is set
+    # Fixed here: once the ledger has them, new deliveries would look known.
+    deliveries = landing_deliveries(batch, entered).checkpoint()
+    _append(deliveries.where("not known").select(*LEDGER.fieldNames()), ledger)
+    rows = batch.join(deliveries, ["drop_file", "arrived_at"])
+    again = rows.where("known")
+    new = rows.where("not known").select(*batch.columns)
+    if again.isEmpty():
+        return new
+    keys = reduce(DataFrame.unionByName, [_landed_keys(spark, path, schema, shelves) for path, schema in landed])
+    return new.unionByName(again.select(*batch.columns).join(keys, DELIVERY_KEYS, "left_anti"))
 
 
 def read_drops_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None):
@@ -93,8 +106,8 @@ def land_batch(batch: DataFrame, landed: str) -> None:
     """Append the batch's not yet landed first-delivery rows to ``landed``."""
     batch = batch.persist()
     try:
-        prior = _landed_keys(batch.sparkSession, landed, LINE_DROPS, _shelves(batch))
-        _append(first_deliveries(batch, prior).select(*LINE_DROPS.fieldNames()), landed)
+        rows = unlanded_rows(batch, f"{landed}-ledger", (landed, LINE_DROPS))
+        _append(rows.select(*LINE_DROPS.fieldNames()), landed)
     finally:
         batch.unpersist()
 
@@ -105,11 +118,8 @@ def clean_batch(batch: DataFrame, clean: str, quarantine: str) -> None:
     Rows already in either table are skipped, so a replay after a crash
     between the two appends completes the missing one only.
     """
-    spark, batch = batch.sparkSession, batch.persist()
-    shelves = _shelves(batch)
-    prior = (_landed_keys(spark, clean, CLEAN, shelves)
-             .unionByName(_landed_keys(spark, quarantine, QUARANTINE, shelves)))
-    typed = typed_drops(first_deliveries(batch, prior)).persist()
+    batch = batch.persist()
+    typed = typed_drops(unlanded_rows(batch, f"{clean}-ledger", (clean, CLEAN), (quarantine, QUARANTINE))).persist()
     try:
         _append(clean_typed(typed), clean)
         _append(rejected_typed(typed), quarantine)
