@@ -61,24 +61,30 @@ class LanguageModel:
     priors: np.ndarray
     log_probs: np.ndarray
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its posterior probability."""
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The likeliest language of each text, its posterior probability, and whether it fits at all.
+
+        A text fits a language whose n-grams explain it better than n-grams drawn at random would. The
+        posterior alone is near 1 for any long text, since one language always beats the others.
+        """
         text_of, word_of, words = distinct_words(texts)
         scores = np.tile(self.priors, (len(texts), 1))
-        lettered = np.zeros(len(texts), bool)
+        lettered, random = np.zeros(len(texts), bool), np.zeros(len(texts))
         if words and self.languages:
             owner, bucket = word_ngrams(words)
             has_letter = np.array([any(map(str.isalpha, word)) for word in words])
             lettered[text_of[has_letter[word_of]]] = True
+            by_word = np.bincount(owner, minlength=len(words)) * -np.log(BUCKETS)
+            random = np.bincount(text_of, by_word[word_of], len(texts))
             for k in range(len(self.languages)):
                 by_word = np.bincount(owner, self.log_probs[bucket, k], len(words))
                 scores[:, k] += np.bincount(text_of, by_word[word_of], len(texts))
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), lettered
         best = scores.argmax(axis=1)
         share = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
         names = [self.languages[k] if known else UNKNOWN for k, known in zip(best, lettered)]
-        return names, np.where(lettered, share, 0.0)
+        return names, np.where(lettered, share, 0.0), lettered & (scores.max(axis=1) > random)
 
 
 def train_language_model(docs: DataFrame, max_docs: int = 4000, seed: int = 42) -> LanguageModel:
@@ -133,7 +139,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            names, scores = shared.value.predict(batch.column("text"))
+            names, scores, _ = shared.value.predict(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)],
                 ["doc_id", "lang_pred", "score"])
@@ -144,15 +150,19 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose language is clear, with ``lang`` set to it; the rest go."""
+    """The rows of ``docs`` whose language is clear, with ``lang`` set to it; the rest go.
+
+    These are null texts, texts without a letter, those that fit none of the languages, and those whose
+    language has a lower posterior probability than ``min_score``. Ties go to the language that sorts first.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            names, scores = shared.value.predict(batch.column("text"))
+            names, scores, fits = shared.value.predict(batch.column("text"))
             k = batch.schema.get_field_index("lang")
             field = batch.schema.field(k)
-            known = np.array([name != UNKNOWN for name in names], bool) & (scores >= min_score)
+            known = fits & (scores >= min_score)
             yield batch.set_column(k, field, pa.array(names, field.type)).filter(pa.array(known))
 
     return docs.mapInArrow(keep, docs.schema)
