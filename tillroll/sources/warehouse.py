@@ -204,7 +204,6 @@ class Warehouse:
     def _switch(self, table: str, build: str) -> None:
         """Let the table's name stand for the files in ``build``: one change in the catalog."""
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{build}'")
-        self.spark.catalog.refreshTable(self.name(table))
 
     def replace_partitions(self, table: str, df: DataFrame) -> int:
         """Replace only the partitions (dates) present in ``df``; return its rows."""
