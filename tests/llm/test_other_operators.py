@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tillroll.llm import close_vectors, top_k, url_rules
+from tillroll.llm.components import connected_components
 
 
 def plain_verdict(url, rules):
@@ -160,3 +161,32 @@ def test_blocks_that_cannot_reach_a_query_are_skipped(monkeypatch):
     scored.clear()
     top_k.search_shelf(ids, vectors, ids[::50], vectors[::50], 5, np.full(len(scores), 1e12))
     assert not scored
+
+
+def plain_components(links):
+    """Each node's smallest reachable node, by joining sets."""
+    root = {}
+
+    def find(node):
+        while root.setdefault(node, node) != node:
+            node = root[node]
+        return node
+
+    for a, b in links:
+        low, high = sorted((find(a), find(b)))
+        root[high] = low
+    return {node: find(node) for node in root}
+
+
+def test_components_of_hubs_chains_and_odd_links(spark):
+    hub = [(5_000, i) for i in range(20_000) if i != 5_000]  # one node links to all others
+    low_hub = [(30_000, i) for i in range(30_001, 40_000)]
+    chain = [(i, i + 1) for i in range(50_000, 50_060)]
+    rng = np.random.default_rng(2)
+    random = [tuple(map(int, pair)) for pair in rng.integers(60_000, 61_000, (600, 2))]
+    links = hub + low_hub + chain + random + hub[:5] + [(b, a) for a, b in chain[:5]]
+    table = spark.createDataFrame(links + [(7, 7), (None, 3), (3, None)], "a long, b long").repartition(4)
+    found = connected_components(table).collect()
+    expected = plain_components((a, b) for a, b in links if a != b)
+    assert len(found) == len(expected) and {r.node: r.component for r in found} == expected
+    assert connected_components(table.limit(0)).count() == 0
