@@ -160,9 +160,10 @@ def shared_marks(docs: DataFrame, window: int) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """For each document and ``text_key``, the ``starts`` of its windows that a document with a smaller id has too.
+    """For each document and ``text_key``, the windows that a document with a smaller id has too.
 
-    Windows are compared by two 64-bit names, made from independent hashes of their words. Of equal windows in one batch of texts, only those
+    ``starts`` lists where they begin. Windows are compared by two 64-bit names, made from
+    independent hashes of their words. Of equal windows in one batch of texts, only those
     in the batch's first document still have to meet the others, so that a passage
     that very many documents share doesn't gather in one place.
     """

@@ -83,23 +83,50 @@ def trigram_query(items) -> list:
     return terms
 
 
+def trigrams_in(query: list) -> set[str]:
+    return set().union(*[{term} if isinstance(term, str) else trigrams_in(term) for term in query])
+
+
 class TrigramIndex:
-    """Postings of one batch of texts: for each trigram asked for, the texts that hold it."""
+    """Postings of one batch of texts: for each trigram of some queries, the texts that hold it.
 
-    def __init__(self, texts: pa.Array):
-        self.lower, self.size, self.postings = pc.ascii_lower(texts), len(texts), {}
+    One pass over the texts' UTF-8 bytes, in blocks, makes all postings. A small table of the
+    trigrams' lower bits sorts out most places, and those left are compared in full.
+    """
 
-    def having(self, trigram: str) -> np.ndarray:
-        if trigram not in self.postings:
-            found = pc.match_substring(self.lower, trigram)
-            self.postings[trigram] = found.to_numpy(zero_copy_only=False)
-        return self.postings[trigram]
+    BLOCK = 1 << 20
+
+    def __init__(self, texts: pa.Array, queries: list[list]):
+        self.size = len(texts)
+        self.trigrams = sorted(set().union(*map(trigrams_in, queries)))
+        wanted = np.array([int.from_bytes(t.encode(), "big") for t in self.trigrams], np.uint32)
+        self.postings = np.zeros((len(wanted), self.size), bool)
+        _, offsets, data = pc.ascii_lower(texts.cast(pa.large_string())).buffers()
+        if not self.size or not len(wanted) or data is None:
+            return
+        ends = np.frombuffer(offsets, np.int64)[1:self.size + 1]
+        data = np.frombuffer(data, np.uint8)[:ends[-1]]
+        rough = np.zeros(1 << 15, bool)
+        rough[self.low_bits(*(wanted >> shift & 255 for shift in (16, 8, 0)))] = True
+        for start in range(0, len(data) - 2, self.BLOCK):
+            block = data[start:start + self.BLOCK + 2]
+            at = np.flatnonzero(rough[self.low_bits(block[:-2], block[1:-1], block[2:])])
+            full = block[at].astype(np.uint32) << 16 | block[at + 1].astype(np.uint32) << 8 | block[at + 2]
+            number = np.minimum(np.searchsorted(wanted, full), len(wanted) - 1)
+            text = np.searchsorted(ends, at + start, "right")
+            held = (wanted[number] == full) & (at + start + 3 <= ends[text])
+            self.postings[number[held], text[held]] = True
+
+    @staticmethod
+    def low_bits(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+        """Five bits of each byte as one number."""
+        return ((first & 31).astype(np.uint16) << 10) | ((second & 31).astype(np.uint16) << 5) | (third & 31)
 
     def candidates(self, query: list) -> np.ndarray:
         found = np.ones(self.size, bool)
         for term in query:
             if isinstance(term, str):
-                found &= self.having(term)
+                found &= self.postings[self.trigrams.index(term)]
             else:
                 found &= np.logical_or.reduce([self.candidates(branch) for branch in term])
         return found
@@ -111,11 +138,12 @@ def find_spans(texts: pa.Array, rules: tuple[Rule, ...]) -> list[list[tuple[int,
     Matches of one rule don't overlap; the leftmost counts. Offsets are code points.
     """
     texts = pc.fill_null(texts, "")
-    index, strings = TrigramIndex(texts), texts.to_pylist()
+    queries = [trigram_query(parser.parse(rule.pattern)) for rule in rules]
+    index, strings = TrigramIndex(texts, queries), texts.to_pylist()
     spans: list[list[tuple[int, int, int]]] = [[] for _ in strings]
     for number, rule in enumerate(rules):
         regex = rule.compiled()
-        for i in np.flatnonzero(index.candidates(trigram_query(parser.parse(rule.pattern)))):
+        for i in np.flatnonzero(index.candidates(queries[number])):
             spans[i] += [(m.start(), m.end(), number) for m in regex.finditer(strings[i])
                          if m.end(rule.group) - m.start(rule.group) >= rule.min_length]
     return [sorted(found, key=lambda s: (s[0], s[2])) for found in spans]
