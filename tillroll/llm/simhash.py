@@ -88,6 +88,12 @@ def one_bit_away(bits: Column) -> Column:
     return F.array(bits, *[bits.bitwiseXOR(signed(1 << i)) for i in range(64)])
 
 
+def spread(prints: DataFrame) -> DataFrame:
+    """The ``fingerprint`` column dealt to all tasks: each row is small, but becomes very many."""
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return prints.select("fingerprint").repartition(tasks, "fingerprint")
+
+
 def close_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links (a, b) that join all of the distinct ``fingerprint`` values at most ``max_bits`` apart.
 
@@ -102,13 +108,13 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         raise ValueError("max_bits must be 0 or 2")
     if max_bits == 0:
         return prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
-    cells = prints.select("fingerprint", F.explode(cells_near(point_of(F.col("fingerprint"))))
+    cells = spread(prints).select("fingerprint", F.explode(cells_near(point_of(F.col("fingerprint"))))
                           .alias("cell"))
     shared = (cells.groupBy("cell").agg(F.min("fingerprint").alias("low"),
                                         F.max("fingerprint").alias("high"))
               .where("low < high").select("cell"))
     met = stored(cells.join(shared, "cell", "left_semi").select("fingerprint").distinct(), "met")
-    beside = met.select("fingerprint", F.explode(one_bit_away(F.col("fingerprint"))).alias("between"))
+    beside = spread(met).select("fingerprint", F.explode(one_bit_away(F.col("fingerprint"))).alias("between"))
     least = beside.groupBy("between").agg(F.min("fingerprint").alias("b"),
                                           F.max("fingerprint").alias("last")).where("b < last")
     return (beside.join(least, "between")
