@@ -95,23 +95,26 @@ class TrigramIndex:
     """
 
     BLOCK = 1 << 20
+    LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint32)
 
     def __init__(self, texts: pa.Array, queries: list[list]):
         self.size = len(texts)
         self.trigrams = sorted(set().union(*map(trigrams_in, queries)))
         wanted = np.array([int.from_bytes(t.encode(), "big") for t in self.trigrams], np.uint32)
         self.postings = np.zeros((len(wanted), self.size), bool)
-        _, offsets, data = pc.ascii_lower(texts.cast(pa.large_string())).buffers()
+        texts = texts.cast(pa.large_string())
+        _, offsets, data = texts.buffers()
         if not self.size or not len(wanted) or data is None:
             return
-        ends = np.frombuffer(offsets, np.int64)[1:self.size + 1]
-        data = np.frombuffer(data, np.uint8)[:ends[-1]]
+        # A slice shares the buffers of the whole column, so its texts begin anywhere in them.
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + self.size + 1]
+        data, ends = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds[1:] - bounds[0]
         rough = np.zeros(1 << 15, bool)
         rough[self.low_bits(*(wanted >> shift & 255 for shift in (16, 8, 0)))] = True
         for start in range(0, len(data) - 2, self.BLOCK):
             block = data[start:start + self.BLOCK + 2]
             at = np.flatnonzero(rough[self.low_bits(block[:-2], block[1:-1], block[2:])])
-            full = block[at].astype(np.uint32) << 16 | block[at + 1].astype(np.uint32) << 8 | block[at + 2]
+            full = self.LOWER[block[at]] << 16 | self.LOWER[block[at + 1]] << 8 | self.LOWER[block[at + 2]]
             number = np.minimum(np.searchsorted(wanted, full), len(wanted) - 1)
             text = np.searchsorted(ends, at + start, "right")
             held = (wanted[number] == full) & (at + start + 3 <= ends[text])
@@ -119,7 +122,7 @@ class TrigramIndex:
 
     @staticmethod
     def low_bits(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-        """Five bits of each byte as one number."""
+        """Five bits of each byte as one number, the same for letters in either case."""
         return ((first & 31).astype(np.uint16) << 10) | ((second & 31).astype(np.uint16) << 5) | (third & 31)
 
     def candidates(self, query: list) -> np.ndarray:
