@@ -54,6 +54,22 @@ def test_refused_batch_leaves_the_table_unchanged(spark):
     assert pipeline.insert_offers(wh, offers, "2026-01-01") == {"offers inserted": 2, "offers ignored": 2}
 
 
+def test_repeated_lines_are_grouped_only_after_they_are_dealt_out(spark):
+    day = dt.datetime(2025, 3, 5, 9)
+
+    def lines(*rows):
+        return spark.createDataFrame([(name, None, "S1", "P1", 1, Decimal(1), Decimal(1), None, loaded)
+                                      for name, loaded in rows], RAW_TRANSACTIONS)
+
+    feed = lines(("a", None), ("a", day), ("a", day + dt.timedelta(1)), ("b", day), (None, None), (None, None))
+    once = quality.dedupe_lines(feed)
+    found = {r.transaction_id: r.ingested_at for r in once.collect()}
+    assert found == {"a": day, "b": day, None: None} and once.count() == 3
+    # Grouping them where they are read would hold a whole input split in the memory of one task.
+    plan = once._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_approximate_reports_stay_within_their_error(spark):
     stores = spark.createDataFrame([("S1", "n", "c", "big")], DIM_STORES)
     day = dt.datetime(2025, 3, 5, 9)

@@ -162,12 +162,11 @@ def assert_no_violations(violations: DataFrame) -> None:
 def dedupe_lines(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per distinct business value, keeping the earliest load time.
 
-    A hash aggregate on all business columns: partial aggregation collapses
-    copies before the shuffle, so a value repeated millions of times costs
-    one row per map task.
+    Lines are dealt out by value before they are grouped. Nearly all values differ, so grouping
+    them where they are read would shrink nothing, and would hold a whole input split in memory.
     """
     by = keys or BUSINESS_COLUMNS
-    return (lines.groupBy(*by).agg(F.min("ingested_at").alias("ingested_at"))
+    return (lines.repartition(*by).groupBy(*by).agg(F.min("ingested_at").alias("ingested_at"))
             .select(*LINE_COLUMNS))
 
 
