@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 from decimal import Decimal as D
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -94,6 +95,15 @@ def test_a_load_adds_each_unknown_line_once(spark):
     assert pipeline.load_new_lines(wh, first) == {"lines_added": 2, "lines_dropped": 1}
 
 
+def test_a_load_writes_its_lines_only_to_the_table(spark):
+    wh = Warehouse.fresh(spark, new_run_dir(spark, "one-write")).create_tables()
+    load = spark.createDataFrame([line(1, "P1", "2"), line(2, "P1", "2"), line(2, "P1", "2")], RAW_TRANSACTIONS)
+    for added in (2, 0):
+        assert pipeline.load_new_lines(wh, load) == {"lines_added": added, "lines_dropped": 3 - added}
+    folders = {path.name for path in Path(wh.root.removeprefix("file:")).iterdir()}
+    assert folders == {f"{wh.staging_db}.db", f"{wh.analytics_db}.db"}  # no scratch copies beside the tables
+
+
 def test_learnt_ranges_hold_most_weeks_at_a_lower_penalty(spark):
     days = spark.range(364).select(
         F.date_add(F.lit(dt.date(2025, 1, 1)), F.col("id").cast("int")).alias("transaction_date"),

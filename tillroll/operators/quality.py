@@ -159,15 +159,24 @@ def assert_no_violations(violations: DataFrame) -> None:
 
 
 # ---------------------------------------------------------------- duplicates
-def dedupe_lines(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def dedupe_lines(lines: DataFrame, keys: list[str] | None = None,
+                 known: DataFrame | None = None) -> DataFrame:
     """One row per distinct business value, keeping the earliest load time.
 
+    With ``known``, lines equal to one of its lines are left out.
+
     Lines are dealt out by value before they are grouped. Nearly all values differ, so grouping
     them where they are read would shrink nothing, and would hold a whole input split in memory.
     """
     by = keys or BUSINESS_COLUMNS
-    return (lines.repartition(*by).groupBy(*by).agg(F.min("ingested_at").alias("ingested_at"))
-            .select(*LINE_COLUMNS))
+    if known is None:
+        return (lines.repartition(*by).groupBy(*by).agg(F.min("ingested_at").alias("ingested_at"))
+                .select(*LINE_COLUMNS))
+    both = lines.select(*by, "ingested_at", F.lit(False).alias("_known")).unionByName(
+        known.select(*by, F.lit(None).alias("ingested_at"), F.lit(True).alias("_known")))
+    return (both.repartition(*by).groupBy(*by)
+            .agg(F.min("ingested_at").alias("ingested_at"), F.max("_known").alias("_known"))
+            .where(~F.col("_known")).select(*LINE_COLUMNS))
 
 
 def repeated_loads(lines: DataFrame) -> DataFrame:

@@ -188,7 +188,7 @@ def load_new_lines(spark: SparkSession, data_dir: str, loaded_before: str = "202
     for load in (lines.where(~later), lines.where(later), lines.where(later)):
         for name, rows in pipeline.load_new_lines(wh, load).items():
             pipeline.log_stage(wh, FORECAST_AS_OF, name, rows)
-    return wh.read("unique_lines").drop("digest")
+    return wh.read("unique_lines")
 
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,6 @@ RAW_TRANSACTIONS = _struct(
     ("payment_method", STRING), ("ingested_at", NTZ),
 )
 
-# Lines stored once each, with a hash of their business columns.
-UNIQUE_LINES = T.StructType(RAW_TRANSACTIONS.fields + [T.StructField("digest", T.LongType())])
-
 # The feed as delivered: the staging columns without the load stamp.
 FEED_COLUMNS = [f.name for f in RAW_TRANSACTIONS.fields if f.name != "ingested_at"]
 BUSINESS_COLUMNS = FEED_COLUMNS

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from tillroll.schemas import (CURATED_DAILY_SALES, DIM_PRODUCTS, DIM_STORES, FACT_SALES_FORECAST,
                               MART_DAILY_SALES, PRODUCT_DATES, PRODUCT_OFFERS, PRODUCT_VERSIONS,
-                              RAW_TRANSACTIONS, SERIES_SUMS, UNIQUE_LINES)
+                              RAW_TRANSACTIONS, SERIES_SUMS)
 
 RUN_LOG = T.StructType([
     T.StructField("as_of", T.DateType()), T.StructField("stage", T.StringType()),
@@ -43,7 +43,7 @@ def _ddl(schema: T.StructType) -> str:
 TABLES = {
     "raw_transactions": ("staging", RAW_TRANSACTIONS, "sale_date"),
     "product_dates": ("staging", PRODUCT_DATES, None),
-    "unique_lines": ("staging", UNIQUE_LINES, "sale_date"),
+    "unique_lines": ("staging", RAW_TRANSACTIONS, "sale_date"),
     "dim_products": ("analytics", DIM_PRODUCTS, None),
     "catalog_offers": ("analytics", PRODUCT_OFFERS, None),
     "product_history": ("analytics", PRODUCT_VERSIONS, None),
