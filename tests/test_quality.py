@@ -10,7 +10,8 @@ import pytest
 from tillroll.operators import quality, reports
 from tillroll.operators.quality import ContractViolation
 from tillroll.plans import pipeline
-from tillroll.schemas import DIM_PRODUCTS, DIM_STORES, LINE_DROPS, PRODUCT_OFFERS, RAW_TRANSACTIONS
+from tillroll.schemas import (DIM_PRODUCTS, DIM_STORES, DROP_TEXT_FIELDS, LINE_DROPS, PRODUCT_OFFERS,
+                              RAW_TRANSACTIONS)
 from tillroll.session import new_run_dir
 from tillroll.sources.warehouse import Warehouse
 
@@ -39,6 +40,32 @@ def test_cleaning_types_good_rows_and_names_the_first_fault(spark):
     assert sorted([*clean, *reasons]) == [r[2] for r in rows]
 
 
+def test_white_space_around_a_value_never_matters(spark):
+    at = dt.datetime(2025, 12, 31)
+    spaces = ["", " ", "\t", "\r\n", "\x0b", "\x85", "\u00a0", "\u2003", "\u2028", "\u3000 \n"]
+    good = [("f", at, i, *[after + text + before for text in GOOD])
+            for i, (before, after) in enumerate(zip(spaces, reversed(spaces)))]
+    # A zero-width space and a control character are no white space, and no value holds any.
+    bad = [("f", at, 100 + i, *GOOD[:field], odd + GOOD[field], *GOOD[field + 1:])
+           for i, (field, odd) in enumerate((field, odd) for field in (1, 4, 5, 6) for odd in "\u200b\x1f")]
+    clean, rejects = quality.clean_lines(spark.createDataFrame(good + bad, LINE_DROPS))
+    assert {tuple(r)[3:] for r in clean.collect()} == {
+        ("T1", dt.datetime(2025, 12, 30, 10), "S1", "P1", 2, Decimal("1.50"), Decimal("3.00"), "card")}
+    assert clean.count() == len(good)
+    assert sorted(tuple(r)[:-1] for r in rejects.collect()) == bad
+
+
+def test_rows_are_sorted_out_without_parsing_a_value_again_and_again(spark):
+    drops = spark.createDataFrame([("f", None, 0, *GOOD)], LINE_DROPS)
+    for part in quality.clean_lines(drops):
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        (condition,) = [line for line in plan.splitlines() if "Filter" in line]
+        # An amount may be missing, so it is looked at once more.
+        assert {field: condition.count(f"{field}#") for field in DROP_TEXT_FIELDS} == {
+            "transaction_id": 1, "sold_at": 1, "store_id": 0, "product_id": 1, "quantity": 1,
+            "price_per_item": 2, "total_amount": 2, "payment_method": 0}
+
+
 def test_refused_batch_leaves_the_table_unchanged(spark):
     wh = Warehouse.fresh(spark, new_run_dir(spark, "refused"))
     stores = spark.createDataFrame([("S1", "n", "c", "t")], DIM_STORES)

line_rejects: look at each delivered text once to find the rows that fail

Symptom: line_rejects took 5395 CPU seconds (tasks) per input GB to clean 457,938 delivered rows; hardly any of that went into reading or writing.
Evidence: The filter on the reject reason named sold_at 16 times, the amounts 6 times and the quantity 4 times, and stripped white space by a pattern at each mention, for every row and for both tables that are written.
Fix: Parsers now take white space, format and value from one pattern match and one cast, and missing fields are told by their first visible character. Results are the same on null, empty and oddly spaced or formatted values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 842 -> 253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 47 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4254 -> 627 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 161 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 757 -> 244 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,6 +2,10 @@
 
 Each parser is a pure column expression that yields NULL for text that does
 not follow the rule; the cleaning job turns those NULLs into reject reasons.
+White space around a value doesn't matter.
+
+A parser uses its column only once: filters on parsed values repeat the whole
+expression for every row, with each pattern that it holds.
 """
 
 from __future__ import annotations
@@ -13,10 +17,17 @@ from pyspark.sql import functions as F
 # every space, line or paragraph separator (general category Z).
 WHITE_SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 _EDGE_SPACE = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+_BLANK = rf"^{WHITE_SPACE}*$"
+
+
+def _within_white_space(text: str) -> str:
+    """A pattern for the whole of a field; its first group is the text without white space around it."""
+    return rf"^{WHITE_SPACE}*({text}){WHITE_SPACE}*$"
+
 
-INT_TEXT = r"^-?[0-9]+$"
-MONEY_TEXT = r"^-?[0-9]+([.,][0-9]{1,2})?$"
-SALE_TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+INT_TEXT = _within_white_space(r"-?[0-9]+")
+MONEY_TEXT = _within_white_space(r"-?[0-9]+(?:[.,][0-9]{1,2})?")
+SALE_TIME_TEXT = _within_white_space(r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}")
 
 
 def strip_text(c: Column) -> Column:
@@ -25,9 +36,14 @@ def strip_text(c: Column) -> Column:
     return F.when(F.length(stripped) > 0, stripped)
 
 
+def is_blank(c: Column) -> Column:
+    """True for NULL, empty text and white space only."""
+    return F.coalesce(c.rlike(_BLANK), F.lit(True))
+
+
 def parse_int(c: Column) -> Column:
     """Optional minus and ASCII digits, within int range; otherwise NULL."""
-    return F.when(c.rlike(INT_TEXT), c.try_cast("int"))
+    return F.regexp_extract(c, INT_TEXT, 1).try_cast("int")
 
 
 def parse_money(c: Column) -> Column:
@@ -35,15 +51,9 @@ def parse_money(c: Column) -> Column:
 
     The value must fit decimal(10,2); anything else is NULL.
     """
-    return F.when(c.rlike(MONEY_TEXT),
-                  F.regexp_replace(c, ",", ".").try_cast("decimal(10,2)"))
+    return F.translate(F.regexp_extract(c, MONEY_TEXT, 1), ",", ".").try_cast("decimal(10,2)")
 
 
 def parse_sale_time(c: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` (space or ``T``) naming a real date and time."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, SALE_TIME_TEXT, i).cast("int")
-
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5),
-                                  part(6).cast("decimal(16,6)"))
-    return F.when(c.rlike(SALE_TIME_TEXT) & (part(6) < 60), ts)
+    return F.regexp_extract(c, SALE_TIME_TEXT, 1).try_cast("timestamp_ntz")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import line_amount, sale_date
-from tillroll.functions.text import parse_int, parse_money, parse_sale_time, strip_text
+from tillroll.functions.text import is_blank, parse_int, parse_money, parse_sale_time, strip_text
 from tillroll.schemas import (BUSINESS_COLUMNS, DECIMAL_COLUMNS, DROP_TEXT_FIELDS,
                               LENGTH_LIMITS, PAYMENT_METHODS, PRIMARY_KEYS,
                               RAW_TRANSACTIONS)
@@ -31,28 +31,23 @@ def typed_drops(drops: DataFrame) -> DataFrame:
     Adds the typed fields and ``reason``: the first field that breaks the
     cleaning rules, or NULL when the row passes.
     """
-    s = {c: strip_text(F.col(c)) for c in DROP_TEXT_FIELDS}
     typed = drops.select(
         *DROP_KEYS, *DROP_TEXT_FIELDS,
-        s["transaction_id"].alias("_transaction_id"),
-        parse_sale_time(s["sold_at"]).alias("_timestamp"),
-        s["sold_at"].isNull().alias("_sold_at_missing"),
-        F.upper(s["store_id"]).alias("_store_id"),
-        F.upper(s["product_id"]).alias("_product_id"),
-        s["quantity"].isNull().alias("_quantity_missing"),
-        parse_int(s["quantity"]).alias("_quantity"),
-        s["price_per_item"].isNull().alias("_price_missing"),
-        parse_money(s["price_per_item"]).alias("_price_per_item"),
-        s["total_amount"].isNull().alias("_total_missing"),
-        parse_money(s["total_amount"]).alias("_total_amount"),
-        F.lower(s["payment_method"]).alias("_payment_method"),
+        strip_text(F.col("transaction_id")).alias("_transaction_id"),
+        parse_sale_time(F.col("sold_at")).alias("_timestamp"),
+        F.upper(strip_text(F.col("store_id"))).alias("_store_id"),
+        F.upper(strip_text(F.col("product_id"))).alias("_product_id"),
+        parse_int(F.col("quantity")).alias("_quantity"),
+        parse_money(F.col("price_per_item")).alias("_price_per_item"),
+        parse_money(F.col("total_amount")).alias("_total_amount"),
+        F.lower(strip_text(F.col("payment_method"))).alias("_payment_method"),
     )
-    reason = (F.when(F.col("_transaction_id").isNull(), "transaction_id")
+    reason = (F.when(is_blank(F.col("transaction_id")), "transaction_id")
               .when(F.col("_timestamp").isNull(), "sold_at")
-              .when(F.col("_product_id").isNull(), "product_id")
+              .when(is_blank(F.col("product_id")), "product_id")
               .when(F.col("_quantity").isNull(), "quantity")
-              .when(~F.col("_price_missing") & F.col("_price_per_item").isNull(), "price_per_item")
-              .when(~F.col("_total_missing") & F.col("_total_amount").isNull(), "total_amount"))
+              .when(~is_blank(F.col("price_per_item")) & F.col("_price_per_item").isNull(), "price_per_item")
+              .when(~is_blank(F.col("total_amount")) & F.col("_total_amount").isNull(), "total_amount"))
     return typed.withColumn("reason", reason)
 
 
