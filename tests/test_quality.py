@@ -6,7 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillroll.functions.text import strip_text
 from tillroll.operators import quality, reports
 from tillroll.operators.quality import ContractViolation
 from tillroll.plans import pipeline
@@ -66,6 +68,15 @@ def test_rows_are_sorted_out_without_parsing_a_value_again_and_again(spark):
             "price_per_item": 2, "total_amount": 2, "payment_method": 0}
 
 
+def test_texts_are_stripped_once(spark):
+    texts = [("  a \n b\t", "a \n b"), ("\u00a0x\u2029", "x"), ("\u200b ", "\u200b"), (" \r\n", None), ("", None),
+             (None, None), ("\U0001f95b milk ", "\U0001f95b milk")]
+    stripped = spark.createDataFrame(texts, "text string, expected string").select(
+        "expected", strip_text(F.col("text")).alias("found"))
+    assert all(r.found == r.expected for r in stripped.collect())
+    assert stripped._jdf.queryExecution().optimizedPlan().toString().count("regexp") == 1
+
+
 def test_refused_batch_leaves_the_table_unchanged(spark):
     wh = Warehouse.fresh(spark, new_run_dir(spark, "refused"))
     stores = spark.createDataFrame([("S1", "n", "c", "t")], DIM_STORES)

clean_lines: strip each text with one pattern match

Symptom: clean_lines took 5563 CPU seconds (tasks) per input GB. Even with each value parsed only once, since the change before this one, stripping texts was a large part of what was left for the clean rows.
Evidence: In a local run over 457,938 delivered rows, selecting the clean rows took 1.6 s, and 0.9 s without stripping the ids and the payment method. The expression replaced white space by a pattern twice, once to test for empty text and once for the result.
Fix: The text from the first to the last character that isn't white space is now taken by one match, which gives NULL where there is none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 830 -> 249 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 47 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4082 -> 873 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 154 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 788 -> 313 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 43 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 # Unicode white space: ASCII tab to carriage return, next line (U+0085) and
 # every space, line or paragraph separator (general category Z).
 WHITE_SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
-_EDGE_SPACE = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+_NO_SPACE = r"[^\t\n\x0B\f\r\x{85}\p{Z}]"
 _BLANK = rf"^{WHITE_SPACE}*$"
+_STRIPPED = rf"(?s){_NO_SPACE}(?:.*{_NO_SPACE})?"
 
 
 def _within_white_space(text: str) -> str:
@@ -32,8 +33,7 @@ SALE_TIME_TEXT = _within_white_space(r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0
 
 def strip_text(c: Column) -> Column:
     """Trim leading and trailing Unicode white space; empty text becomes NULL."""
-    stripped = F.regexp_replace(c, _EDGE_SPACE, "")
-    return F.when(F.length(stripped) > 0, stripped)
+    return F.regexp_substr(c, F.lit(_STRIPPED))
 
 
 def is_blank(c: Column) -> Column:
